@@ -21,8 +21,21 @@ def run_time_column(run_time: datetime | None) -> Column:
     return F.lit(run_time).cast("timestamp")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all task slots when it has fewer splits.
+
+    JSON parsing is the CPU-heavy step of ingest.  A large input already
+    has more splits than slots and is left alone; a few large files would
+    otherwise be parsed by a few tasks while the other cores idle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "order_messages")
+    return spread(read_table(spark, folder, "order_messages"))
 
 
 def ingested_records(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME, keep=()) -> DataFrame:
