@@ -57,19 +57,19 @@ def _keys(silver: DataFrame, key_method: str) -> DataFrame:
     )
 
 
-def fact_order_item(silver: DataFrame, key_method: str = "crc32") -> DataFrame:
+def fact_order_item(silver: DataFrame, key_method: str = "crc32", keep=()) -> DataFrame:
     """Every cleaned line with a date, a valid time and a product id, with its keys.
 
     Measures are the line's own; totals are not recomputed and NULL
-    measures stay NULL.
+    measures stay NULL.  Columns named in ``keep`` are carried along.
     """
     keyed = _keys(silver, key_method)
     return keyed.where(
         F.col("date_id").isNotNull() & F.col("time_id").isNotNull() & F.col("sku").isNotNull()
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *keep)
 
 
-def fact_rejects(silver: DataFrame) -> DataFrame:
+def fact_rejects(silver: DataFrame, keep=()) -> DataFrame:
     """Cleaned lines that cannot enter the fact, with the first reason that applies."""
     reason = (
         F.when(F.col("order_date").isNull(), F.lit("bad_date"))
@@ -77,7 +77,7 @@ def fact_rejects(silver: DataFrame) -> DataFrame:
         .when(F.col("sku").isNull(), F.lit("no_product"))
     )
     return (
-        silver.select("order_id", "line_id", "order_time", "sku", "total_price", reason.alias("reason"))
+        silver.select("order_id", "line_id", "order_time", "sku", "total_price", reason.alias("reason"), *keep)
         .where(F.col("reason").isNotNull())
     )
 

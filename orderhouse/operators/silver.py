@@ -40,8 +40,11 @@ def dedup_lines(bronze: DataFrame, keys=LINE_KEY) -> DataFrame:
     return keep_smallest(bronze, keys, others)
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
-    """Cast ids, quantity and money and parse the day-first date."""
+def type_lines(lines: DataFrame, keep=()) -> DataFrame:
+    """Cast ids, quantity and money and parse the day-first date.
+
+    Columns named in ``keep`` are carried along after the typed ones.
+    """
     return lines.select(
         cast_whole_number(F.col("line_id"), "bigint").alias("line_id"),
         cast_whole_number(F.col("order_id"), "bigint").alias("order_id"),
@@ -53,6 +56,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
         cast_money(F.col("total_price"), 10).alias("total_price"),
         *[F.col(c) for c in WIRE_FIELDS[8:]],
         F.col("ingest_time"),
+        *[F.col(c) for c in keep],
     )
 
 

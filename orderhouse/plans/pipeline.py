@@ -11,10 +11,15 @@ Resumable layer by layer:
   has absorbed and is rebuilt only when bronze is ahead of it, so a stop
   between layers is finished by the next run and a run with no new records
   writes nothing.
-* Silver, the fact and the rejects are rebuilt over all bronze rows (the
-  keyed tie-break needs every copy of a line); the catalogue and the
-  dimensions append only keys they do not have yet; the warehouse appends
-  only unloaded keys.
+* Silver is maintained incrementally.  A line's silver row is the
+  smallest of all its bronze copies, and ``min`` is associative, so the
+  new winner is the smallest of the stored winner and the new copies.
+  Winners are stored partitioned by a hash bucket of the line key; a run
+  reads and rewrites (dynamic partition overwrite) only the buckets its
+  new records touch, and derives silver, fact and rejects for just those
+  buckets.  Re-applying a run is harmless because ``min`` is idempotent.
+* The catalogue and the dimensions append only keys they do not have
+  yet; the warehouse appends only unloaded keys.
 """
 
 import logging
@@ -37,13 +42,20 @@ from orderhouse.plans.inputs import (
     topic_records,
 )
 from orderhouse.plans.warehouse import embedded_warehouse, load_gold
-from orderhouse.schemas import BRONZE_SCHEMA
+from orderhouse.schemas import BRONZE_SCHEMA, ORDER_ITEM_COLUMNS
 from orderhouse.sources.jdbc import Warehouse
 from orderhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("silver", "catalog", "dimensions", "fact", "warehouse")
+BUCKET = "key_bucket"
+LINE_KEY = ["order_id", "line_id"]
+
+
+def key_bucket(buckets: int):
+    """Hash bucket of the raw line key text."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in LINE_KEY]), F.lit(buckets)).cast("int")
 
 
 class LakehouseRefresh:
@@ -55,6 +67,7 @@ class LakehouseRefresh:
         seed_bronze: DataFrame,
         warehouse: Warehouse,
         run_time=DEFAULT_RUN_TIME,
+        buckets: int = 64,
     ):
         self.lake = lake
         self.spark = lake.spark
@@ -63,6 +76,7 @@ class LakehouseRefresh:
         self.seed_bronze = seed_bronze
         self.warehouse = warehouse
         self.run_time = run_time
+        self.buckets = buckets
 
     # -- bookkeeping -----------------------------------------------------
     def _positions(self) -> DataFrame:
@@ -118,8 +132,26 @@ class LakehouseRefresh:
         )
         return run
 
-    def bronze(self) -> DataFrame:
-        return self.lake.read("bronze", "order_lines").select(*BRONZE_SCHEMA.fieldNames())
+    def bronze(self, after_run: int = -1) -> DataFrame:
+        """Bronze rows of runs after ``after_run``, with their key bucket."""
+        rows = self.lake.read("bronze", "order_lines").where(F.col("_run") > after_run)
+        return rows.select(*BRONZE_SCHEMA.fieldNames(), key_bucket(self.buckets).alias(BUCKET))
+
+    def _touched(self, after_run: int) -> list:
+        """Key buckets holding bronze rows newer than ``after_run`` (at most ``buckets`` values)."""
+        return sorted(r[0] for r in self.bronze(after_run).select(BUCKET).distinct().collect())
+
+    def _overwrite_buckets(self, df: DataFrame, layer: str, table: str) -> None:
+        (
+            df.write.format(self.lake.fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .save(self.lake.path(layer, table))
+        )
+
+    def _read_buckets(self, layer: str, table: str, touched: list) -> DataFrame:
+        return self.lake.read(layer, table).where(F.col(BUCKET).isin(touched))
 
     def _append_new_keys(self, df: DataFrame, layer: str, table: str, keys) -> None:
         if self.lake.exists(layer, table):
@@ -127,17 +159,44 @@ class LakehouseRefresh:
         staged = self.lake.write(df, layer, f"_{table}_staged")
         staged.write.format(self.lake.fmt).mode("append").save(self.lake.path(layer, table))
 
+    def _merge_winners(self, done: int, touched: list) -> None:
+        """New winner per line key = smallest of the stored winner and the new copies."""
+        new_rows = self.bronze(done).where(F.col("order_id").isNotNull())
+        if self.lake.exists("silver", "line_winners"):
+            new_rows = new_rows.unionByName(self._read_buckets("silver", "line_winners", touched))
+        winners = s.dedup_lines(new_rows, LINE_KEY + [BUCKET])
+        staged = self.lake.write(winners, "silver", "_line_winners_staged")
+        self._overwrite_buckets(staged, "silver", "line_winners")
+
+    def silver(self) -> DataFrame:
+        return self.lake.read("silver", "silver_clean").drop(BUCKET)
+
+    def _write_silver(self, touched: list) -> None:
+        """Typed silver, items and timestamps of the touched buckets."""
+        winners = self._read_buckets("silver", "line_winners", touched)
+        cleaned = s.type_lines(winners, keep=(BUCKET,)).where(F.col("order_id").isNotNull())
+        staged = self.lake.write(cleaned, "silver", "_silver_clean_staged")
+        self._overwrite_buckets(staged, "silver", "silver_clean")
+        self._overwrite_buckets(staged.select(*ORDER_ITEM_COLUMNS, BUCKET), "silver", "order_items")
+        self._overwrite_buckets(staged.select("line_id", "order_date", "order_time", BUCKET), "silver", "order_timestamps")
+
+    def _write_fact(self, touched: list) -> None:
+        part = self._read_buckets("silver", "silver_clean", touched)
+        self._overwrite_buckets(g.fact_order_item(part, keep=(BUCKET,)), "gold", "fact_order_item")
+        self._overwrite_buckets(g.fact_rejects(part, keep=(BUCKET,)), "gold", "fact_rejects")
+
     def run(self) -> dict:
         """Carry new records through every layer; returns which layers were written."""
         latest = self.ingest()
         written = {}
-        if self._progress("silver") < latest:
-            silver = self.lake.write(s.clean_lines(self.bronze()), "silver", "silver_clean")
-            self.lake.write(s.order_items(silver), "silver", "order_items")
-            self.lake.write(s.order_timestamps(silver), "silver", "order_timestamps")
+        done = self._progress("silver")
+        if done < latest:
+            touched = self._touched(done)
+            self._merge_winners(done, touched)
+            self._write_silver(touched)
             self._mark("silver", latest)
             written["silver"] = True
-        silver = self.lake.read("silver", "silver_clean")
+        silver = self.silver()
         if self._progress("catalog") < latest:
             self._append_new_keys(s.product_catalog(silver), "silver", "product_catalog", ["sku"])
             self._mark("catalog", latest)
@@ -149,9 +208,9 @@ class LakehouseRefresh:
             self._append_new_keys(g.dim_product(catalog), "gold", "dim_product", ["sku"])
             self._mark("dimensions", latest)
             written["dimensions"] = True
-        if self._progress("fact") < latest:
-            self.lake.write(g.fact_order_item(silver), "gold", "fact_order_item")
-            self.lake.write(g.fact_rejects(silver), "gold", "fact_rejects")
+        done = self._progress("fact")
+        if done < latest:
+            self._write_fact(self._touched(done))
             self._mark("fact", latest)
             written["fact"] = True
         if self._progress("warehouse") < latest:
@@ -164,7 +223,7 @@ class LakehouseRefresh:
         return written
 
     def fact(self) -> DataFrame:
-        return self.lake.read("gold", "fact_order_item")
+        return self.lake.read("gold", "fact_order_item").drop(BUCKET)
 
 
 def lakehouse_refresh(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:

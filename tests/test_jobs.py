@@ -177,3 +177,23 @@ def test_quarantine_reasons(spark, tiny_folder):
             assert value is None or value != value or value == "NaN"
         else:
             assert r["reason"] == "unparseable"
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, tiny_folder):
+    records = topic_records(spark, tiny_folder)
+    lake = Lake.for_run(spark, "test-incremental")
+    store = warehouse.embedded_warehouse(spark)
+
+    def run(prefix):
+        return pipeline.LakehouseRefresh(
+            lake, prefix, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store, buckets=64
+        ).run()
+
+    run(records.where(F.col("offset") < 85))
+    run(records.where(F.col("offset") < 87))
+    touched = pipeline.LakehouseRefresh(lake, records, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store)
+    assert run(records) and run(records) == {}
+    resumed = ingest.bronze_resume(spark, tiny_folder).drop("partition", "offset")
+    expected = build_from_bronze(spark, existing_bronze(spark, tiny_folder).unionByName(resumed)).fact
+    got = touched.fact()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
