@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.operators import gold as g
 from orderhouse.operators.silver import clean_lines, product_catalog
 from orderhouse.plans.inputs import DEFAULT_RUN_TIME, bronze_rows
-from orderhouse.sources.lake import Lake
+from orderhouse.sources.lake import Lake, shared_root
+from orderhouse.sources.tables import table_path
 
 # Largest product dimension that is broadcast to every task; the join uses
 # six narrow columns, so this bounds the broadcast at a few tens of MB.
@@ -72,6 +73,51 @@ def build_from_bronze(
     return Gold(lake, silver, dim_product, small, key_method)
 
 
-def build_gold(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME, lake: Lake | None = None) -> Gold:
-    """Silver and gold tables over the existing bronze table plus the topic."""
-    return build_from_bronze(spark, bronze_rows(spark, folder, run_time), lake)
+# Gold tables already built in this process, by session and input snapshot.
+_built: dict = {}
+
+
+def input_fingerprint(spark: SparkSession, paths) -> tuple:
+    """(path, length, modification time) of every file under ``paths``.
+
+    Any appended, replaced or removed input file changes the fingerprint.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        if not fs.exists(jpath):
+            found.append((path, -1, -1))
+            continue
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def build_gold(
+    spark: SparkSession,
+    folder: str,
+    run_time=DEFAULT_RUN_TIME,
+    lake: Lake | None = None,
+    reuse: bool = True,
+) -> Gold:
+    """Silver and gold tables over the existing bronze table plus the topic.
+
+    Reports over the same input snapshot share one build: with ``reuse``,
+    a build of this session whose input files are unchanged (same paths,
+    sizes and modification times) and whose tables still exist is returned
+    instead of cleaning the inputs again.
+    """
+    if lake is not None or not reuse:
+        return build_from_bronze(spark, bronze_rows(spark, folder, run_time), lake)
+    inputs = [table_path(folder, name) for name in ("order_messages", "bronze_lines")]
+    key = (spark.sparkContext.applicationId, shared_root(spark), folder, str(run_time), input_fingerprint(spark, inputs))
+    gold = _built.get(key)
+    if gold is None or not gold.lake.exists("silver", "silver_clean") or not gold.lake.exists("gold", "dim_product"):
+        gold = build_from_bronze(spark, bronze_rows(spark, folder, run_time))
+        _built[key] = gold
+    return gold

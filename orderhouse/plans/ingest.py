@@ -24,12 +24,23 @@ from orderhouse.sources.topic import MessageFolder, publish_messages, to_message
 log = logging.getLogger(__name__)
 
 
-def ingest_topic_stream(stream: DataFrame, lake: Lake, run_time=DEFAULT_RUN_TIME, table: str = "order_lines"):
+def ingest_topic_stream(
+    stream: DataFrame,
+    lake: Lake,
+    run_time=DEFAULT_RUN_TIME,
+    table: str = "order_lines",
+    parse_partitions: int | None = None,
+):
     """Stream topic records into the bronze table and stop when caught up.
 
     The table's checkpoint records the files (or offsets) already read, so a
     rerun appends only new records and a rerun without any appends nothing.
+    ``parse_partitions`` spreads each micro-batch over that many tasks before
+    parsing, for sources with fewer splits than cores (with Kafka, prefer the
+    source's ``minPartitions``).
     """
+    if parse_partitions:
+        stream = stream.repartition(parse_partitions)
     bronze = decode_records(stream, run_time_column(run_time))
     return lake.append_stream(bronze, "bronze", table)
 
@@ -38,7 +49,7 @@ def bronze_ingest(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME, l
     """Every topic record of the folder, as bronze text rows stamped ``run_time``."""
     lake = lake or Lake.for_run(spark, "bronze")
     topic = MessageFolder.for_table(spark, folder, "order_messages")
-    ingest_topic_stream(topic.read_stream(), lake, run_time)
+    ingest_topic_stream(topic.read_stream(), lake, run_time, parse_partitions=spark.sparkContext.defaultParallelism)
     return lake.read("bronze", "order_lines")
 
 

@@ -31,7 +31,6 @@ from orderhouse.operators import gold as g
 from orderhouse.operators import silver as s
 from orderhouse.operators import topic_stats as t
 from orderhouse.operators.bronze import decode_records
-from orderhouse.plans.gold import BROADCAST_PRODUCT_ROWS, Gold, product_join_is_small
 from orderhouse.plans.inputs import (
     BRONZE_LOADER_GROUP,
     DEFAULT_RUN_TIME,
@@ -41,7 +40,7 @@ from orderhouse.plans.inputs import (
     run_time_column,
     topic_records,
 )
-from orderhouse.plans.warehouse import embedded_warehouse, load_gold
+from orderhouse.plans.warehouse import embedded_warehouse, load_tables
 from orderhouse.schemas import BRONZE_SCHEMA, ORDER_ITEM_COLUMNS
 from orderhouse.sources.jdbc import Warehouse
 from orderhouse.sources.lake import Lake
@@ -67,7 +66,7 @@ class LakehouseRefresh:
         seed_bronze: DataFrame,
         warehouse: Warehouse,
         run_time=DEFAULT_RUN_TIME,
-        buckets: int = 64,
+        buckets: int = 16,
     ):
         self.lake = lake
         self.spark = lake.spark
@@ -76,9 +75,25 @@ class LakehouseRefresh:
         self.seed_bronze = seed_bronze
         self.warehouse = warehouse
         self.run_time = run_time
-        self.buckets = buckets
+        self.buckets = self._stored_buckets(buckets)
 
     # -- bookkeeping -----------------------------------------------------
+    def _stored_buckets(self, requested: int) -> int:
+        """The lake's key bucket count, fixed by its first run.
+
+        Choose it so that one bucket of line winners is around 1 GB; a lake
+        keeps its count for life, since winners are found by bucket.
+        """
+        if self.lake.exists("meta", "_settings"):
+            stored = self.lake.read("meta", "_settings").where(F.col("name") == "buckets").first()
+            if stored is not None:
+                if int(stored["value"]) != requested:
+                    log.warning("lake uses %s key buckets; ignoring %d", stored["value"], requested)
+                return int(stored["value"])
+        row = self.spark.createDataFrame([("buckets", str(requested))], "name string, value string")
+        self.lake.write(row, "meta", "_settings", mode="append")
+        return requested
+
     def _positions(self) -> DataFrame:
         if self.lake.exists("bronze", "_positions"):
             return self.lake.read("bronze", "_positions")
@@ -142,8 +157,15 @@ class LakehouseRefresh:
         return sorted(r[0] for r in self.bronze(after_run).select(BUCKET).distinct().collect())
 
     def _overwrite_buckets(self, df: DataFrame, layer: str, table: str) -> None:
+        """Replace only the key buckets present in ``df``.
+
+        The rebalance hint clusters rows by bucket and lets AQE split large
+        buckets and merge small ones, so each bucket gets a few well-sized
+        files instead of one file per task and bucket.
+        """
         (
-            df.write.format(self.lake.fmt)
+            df.hint("rebalance", BUCKET)
+            .write.format(self.lake.fmt)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -214,9 +236,11 @@ class LakehouseRefresh:
             self._mark("fact", latest)
             written["fact"] = True
         if self._progress("warehouse") < latest:
-            dim_product = self.lake.read("gold", "dim_product")
-            gold = Gold(self.lake, silver, dim_product, product_join_is_small(dim_product, BROADCAST_PRODUCT_ROWS))
-            load_gold(gold, self.warehouse)
+            frames = {
+                table: self.lake.read("gold", table).drop(BUCKET)
+                for table in ("dim_date", "dim_time", "dim_product", "fact_order_item")
+            }
+            load_tables(frames, silver, self.lake, self.warehouse)
             self._mark("warehouse", latest)
             written["warehouse"] = True
         log.info("refresh up to bronze run %d wrote %s", latest, sorted(written))

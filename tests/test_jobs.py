@@ -186,7 +186,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, tiny_folder):
 
     def run(prefix):
         return pipeline.LakehouseRefresh(
-            lake, prefix, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store, buckets=64
+            lake, prefix, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store, buckets=32
         ).run()
 
     run(records.where(F.col("offset") < 85))
