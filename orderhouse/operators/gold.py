@@ -99,16 +99,17 @@ def time_attributes(fact: DataFrame) -> DataFrame:
     return fact.select("*", hour.alias("hour"), timeslot(hour).alias("timeslot"))
 
 
-def with_products(fact: DataFrame, dim_product_rows: DataFrame, broadcast: bool) -> DataFrame:
+PRODUCT_ATTRIBUTES = ("sku", "base_sku", "size", "product_name", "category")
+
+
+def with_products(fact: DataFrame, dim_product_rows: DataFrame, broadcast: bool, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
     """Fact rows joined to their product dimension rows by ``product_sk``.
 
     ``broadcast`` should be decided from the dimension's measured size (see
     ``plans.gold.product_join_is_small``); otherwise the join is left to AQE,
     which splits the hot product's partition if one product dominates.
     """
-    dim = dim_product_rows.select(
-        "product_sk", "sku", "base_sku", "size", "product_name", "category"
-    )
+    dim = dim_product_rows.select("product_sk", *attributes)
     if broadcast:
         dim = F.broadcast(dim)
     return fact.join(dim, "product_sk")

@@ -28,33 +28,28 @@ def previous_value(df: DataFrame, order_cols, value_col: str, out_col: str) -> D
     return df.select("*", F.lag(value_col).over(Window.orderBy(*order_cols)).alias(out_col))
 
 
-def trailing_span(
-    rows: DataFrame,
-    date_col: str,
-    days: int,
-    present_days: DataFrame,
-    value_col: str,
-    order_col: str,
-) -> DataFrame:
-    """Sum of ``value_col`` and distinct ``order_col`` over the ``days`` days ending on each present day.
+def trailing_span(rows: DataFrame, date_col: str, days: int, value_col: str, order_col: str) -> DataFrame:
+    """Sum of ``value_col`` and distinct ``order_col`` over the ``days`` days ending on each day present.
 
-    Daily sums are spread to the following ``days - 1`` days, and each
-    (day, order) pair likewise, so both spans are keyed aggregations.
+    One pre-aggregate per (day, order) feeds everything: daily sums, the days
+    present and the order spans all reuse its shuffle.  Daily sums and
+    (day, order) pairs are then spread to the following ``days - 1`` days,
+    so both spans are keyed aggregations with a bounded fan-out.
     """
-    daily = rows.groupBy(date_col).agg(F.sum(value_col).alias("_v"))
+    pairs = rows.groupBy(date_col, order_col).agg(F.sum(value_col).alias("_v"))
+    daily = pairs.groupBy(date_col).agg(F.sum("_v").alias("_v"))
     value_span = (
         spread_forward(daily, date_col, 0, days - 1)
         .groupBy("target_date")
         .agg(F.sum("_v").cast("decimal(20,2)").alias("value_span"))
     )
-    pairs = rows.where(F.col(order_col).isNotNull()).select(date_col, order_col).distinct()
     order_span = (
-        spread_forward(pairs, date_col, 0, days - 1)
+        spread_forward(pairs.where(F.col(order_col).isNotNull()).select(date_col, order_col), date_col, 0, days - 1)
         .groupBy("target_date")
         .agg(F.count_distinct(order_col).alias("orders_span"))
     )
     return (
-        present_days.select(F.col(date_col).alias("target_date"))
+        daily.select(F.col(date_col).alias("target_date"))
         .join(value_span, "target_date", "left")
         .join(order_span, "target_date", "left")
         .select(

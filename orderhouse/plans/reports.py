@@ -166,3 +166,28 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return per_order.groupBy("lines_per_order").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")
     )
+
+
+def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and lines per order day and ingredient, to plan stock.
+
+    An ingredient is one comma-separated item of the product's ingredient
+    list, trimmed and lower-cased; a line counts its quantity for each
+    distinct ingredient of its product.  Lines are first summed per (day,
+    product), so the fan-out to ingredients is per product, not per line.
+    """
+    gold = build_gold(spark, folder)
+    per_product = gold.fact.groupBy("order_date", "product_sk").agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")
+    )
+    items = F.array_distinct(
+        F.filter(F.transform(F.split(F.col("ingredients"), ","), lambda x: F.lower(F.trim(x))), lambda x: x != "")
+    )
+    recipes = gold.dim_product.select("product_sk", F.explode(items).alias("ingredient"))
+    if gold.product_broadcast:
+        recipes = F.broadcast(recipes)
+    return (
+        per_product.join(recipes, "product_sk")
+        .groupBy("order_date", "ingredient")
+        .agg(F.sum("units").cast("bigint").alias("quantity"), F.sum("lines").cast("bigint").alias("lines"))
+    )

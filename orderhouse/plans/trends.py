@@ -32,9 +32,7 @@ def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_7day_revenue(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Revenue and distinct orders over the ``days`` calendar days ending on each sales day."""
-    star = _star(spark, folder)
-    present = star.select("order_date").distinct()
-    span = ts.trailing_span(star, "order_date", days, present, "total_price", "order_id")
+    span = ts.trailing_span(_star(spark, folder), "order_date", days, "total_price", "order_id")
     return span.select("order_date", F.col("value_span").alias("revenue_7d"), F.col("orders_span").alias("orders_7d"))
 
 
