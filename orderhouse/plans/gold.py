@@ -67,7 +67,9 @@ def build_from_bronze(
     max_broadcast_rows: int = BROADCAST_PRODUCT_ROWS,
 ) -> Gold:
     lake = lake or Lake.for_run(spark, "gold")
-    silver = lake.write(clean_lines(bronze), "silver", "silver_clean")
+    # Sorting each task's rows by day keeps row groups date-clustered, so
+    # date filters skip row groups by their statistics; one file per task.
+    silver = lake.write(clean_lines(bronze).sortWithinPartitions("order_date"), "silver", "silver_clean")
     dim_product = lake.write(g.dim_product(product_catalog(silver), key_method), "gold", "dim_product")
     small = product_join_is_small(dim_product, max_broadcast_rows)
     return Gold(lake, silver, dim_product, small, key_method)

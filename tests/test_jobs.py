@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderhouse.functions import parse_wire_record
+from orderhouse.functions import hour_of_time_key, parse_wire_record
 from orderhouse.operators import gold as g
 from orderhouse.plans import baskets, ingest, pipeline, reports, trends, warehouse
 from orderhouse.plans.gold import build_from_bronze, build_gold
@@ -197,3 +197,33 @@ def test_incremental_refresh_equals_full_rebuild(spark, tiny_folder):
     expected = build_from_bronze(spark, existing_bronze(spark, tiny_folder).unionByName(resumed)).fact
     got = touched.fact()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streamed_aggregates_equal_batch_over_streamed_fact(spark, tiny_folder):
+    from orderhouse.plans import streams
+
+    lh = streams.streaming_lakehouse(spark, tiny_folder)
+    lh.dedup_lines()
+    lh.product_catalog()
+    lh.join_fact()
+    lh.hourly_revenue()
+    lh.running_product_totals()
+    fact = lh.lake.read("gold", "stream_fact")
+    hour = F.make_timestamp_ntz(
+        F.year("order_date"), F.month("order_date"), F.dayofmonth("order_date"),
+        hour_of_time_key(F.col("time_id")), F.lit(0), F.lit(0),
+    )
+    batch = fact.groupBy(hour.alias("hour_start")).agg(
+        F.sum("total_price").cast("decimal(20,2)").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    streamed = lh.current("hourly_revenue", ["hour_start"])
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    totals = lh.current("product_totals", ["product_sk"])
+    batch_totals = fact.groupBy("product_sk").agg(
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("total_price").cast("decimal(20,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    assert totals.exceptAll(batch_totals).count() == 0 and batch_totals.exceptAll(totals).count() == 0
