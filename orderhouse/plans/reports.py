@@ -21,50 +21,80 @@ def _star(spark: SparkSession, folder: str) -> DataFrame:
     return build_gold(spark, folder).star()
 
 
+# Time grains of the star: the grouping columns of each.
+TIME_GRAINS = {
+    "day": ["order_date"],
+    "week": ["week_start"],
+    "month": ["year", "month"],
+    "quarter": ["year", "quarter"],
+    "year": ["year"],
+    "weekday": ["weekday_num", "weekday_name"],
+    "timeslot": ["timeslot"],
+    "hour": ["hour"],
+}
+
+
+def revenue_by_time(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    """Revenue, orders and lines per period of ``grain`` (one of ``TIME_GRAINS``)."""
+    star = _star(spark, folder)
+    if grain == "week":
+        star = star.withColumn("week_start", week_start(F.col("order_date")))
+    return m.sales_by(star, TIME_GRAINS[grain])
+
+
+def revenue_by_attribute(spark: SparkSession, folder: str, attribute: str = "category") -> DataFrame:
+    """Revenue, quantity, orders and lines per value of a star column (exact text, NULL its own group)."""
+    return m.sales_by(_star(spark, folder), attribute, ("quantity", "revenue", "orders", "lines"))
+
+
 def revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per order day with sales."""
-    return m.sales_by(_star(spark, folder), "order_date")
+    return revenue_by_time(spark, folder, "day")
 
 
 def revenue_by_week(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per Monday-based calendar week."""
-    star = _star(spark, folder).withColumn("week_start", week_start(F.col("order_date")))
-    return m.sales_by(star, "week_start")
+    return revenue_by_time(spark, folder, "week")
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per calendar month."""
-    return m.sales_by(_star(spark, folder), ["year", "month"])
+    return revenue_by_time(spark, folder, "month")
 
 
 def revenue_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per calendar quarter."""
-    return m.sales_by(_star(spark, folder), ["year", "quarter"])
+    return revenue_by_time(spark, folder, "quarter")
+
+
+def revenue_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and lines per calendar year."""
+    return revenue_by_time(spark, folder, "year")
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per day of the week over the whole period."""
-    return m.sales_by(_star(spark, folder), ["weekday_num", "weekday_name"])
+    return revenue_by_time(spark, folder, "weekday")
 
 
 def revenue_by_timeslot(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per meal timeslot."""
-    return m.sales_by(_star(spark, folder), "timeslot")
+    return revenue_by_time(spark, folder, "timeslot")
 
 
 def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and lines per hour of the day."""
-    return m.sales_by(_star(spark, folder), "hour")
+    return revenue_by_time(spark, folder, "hour")
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, quantity, orders and lines per product category text."""
-    return m.sales_by(_star(spark, folder), "category", ("quantity", "revenue", "orders", "lines"))
+    return revenue_by_attribute(spark, folder, "category")
 
 
 def revenue_by_size(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, quantity, orders and lines per product size text."""
-    return m.sales_by(_star(spark, folder), "size", ("quantity", "revenue", "orders", "lines"))
+    return revenue_by_attribute(spark, folder, "size")
 
 
 def revenue_by_base_product(spark: SparkSession, folder: str) -> DataFrame:
