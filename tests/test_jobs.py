@@ -7,7 +7,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderhouse.functions import hour_of_time_key, parse_wire_record
-from orderhouse.operators import gold as g
 from orderhouse.plans import baskets, ingest, pipeline, reports, trends, warehouse
 from orderhouse.plans.gold import build_from_bronze, build_gold
 from orderhouse.plans.inputs import backfill_rows, consumer_offsets, existing_bronze, topic_records
