@@ -47,17 +47,26 @@ def check_not_null(silver: DataFrame, dim_product: DataFrame, column: str = "sku
     return nulls(silver, "silver_clean").unionByName(nulls(dim_product, "dim_product"))
 
 
-def check_foreign_key(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_product: DataFrame) -> DataFrame:
+def check_foreign_key(
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_time: DataFrame,
+    dim_product: DataFrame,
+    broadcast_products: bool = False,
+) -> DataFrame:
     """Fact rows whose non-NULL key has no row in its dimension.
 
-    Anti-joins against the distinct dimension keys; the date and minute
-    dimensions are bounded by the calendar and the clock, so they are
-    broadcast, while the product keys are left to AQE.
+    Anti-joins against the distinct dimension keys.  The minute dimension
+    has at most 1,440 keys and the date dimension one per calendar day, so
+    both are broadcast; product keys are broadcast only when the caller has
+    measured the dimension small, and otherwise left to AQE's sort-merge
+    join with skew splitting.
     """
+    products = dim_product.select("product_sk").distinct()
     checks = [
         ("date_id", F.broadcast(dim_date.select("date_id").distinct())),
         ("time_id", F.broadcast(dim_time.select("time_id").distinct())),
-        ("product_sk", dim_product.select("product_sk").distinct()),
+        ("product_sk", F.broadcast(products) if broadcast_products else products),
     ]
     parts = []
     for column, keys in checks:

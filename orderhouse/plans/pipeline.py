@@ -31,6 +31,7 @@ from orderhouse.operators import gold as g
 from orderhouse.operators import silver as s
 from orderhouse.operators import topic_stats as t
 from orderhouse.operators.bronze import decode_records
+from orderhouse.plans.gold import product_join_is_small
 from orderhouse.plans.inputs import (
     BRONZE_LOADER_GROUP,
     DEFAULT_RUN_TIME,
@@ -235,12 +236,13 @@ class LakehouseRefresh:
             self._write_fact(self._touched(done))
             self._mark("fact", latest)
             written["fact"] = True
-        if self._progress("warehouse") < latest:
-            frames = {
-                table: self.lake.read("gold", table).drop(BUCKET)
-                for table in ("dim_date", "dim_time", "dim_product", "fact_order_item")
-            }
-            load_tables(frames, silver, self.lake, self.warehouse)
+        done = self._progress("warehouse")
+        if done < latest:
+            # Only fact buckets touched since the last load can hold unloaded lines.
+            frames = {table: self.lake.read("gold", table) for table in ("dim_date", "dim_time", "dim_product")}
+            frames["fact_order_item"] = self._read_buckets("gold", "fact_order_item", self._touched(done)).drop(BUCKET)
+            small = product_join_is_small(frames["dim_product"])
+            load_tables(frames, silver, self.lake, self.warehouse, small)
             self._mark("warehouse", latest)
             written["warehouse"] = True
         log.info("refresh up to bronze run %d wrote %s", latest, sorted(written))

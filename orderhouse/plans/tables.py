@@ -81,7 +81,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose non-NULL key is missing from its dimension."""
     gold = build_gold(spark, folder)
-    return q.check_foreign_key(gold.fact, gold.dim_date, gold.dim_time, gold.dim_product)
+    return q.check_foreign_key(gold.fact, gold.dim_date, gold.dim_time, gold.dim_product, gold.product_broadcast)
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
