@@ -27,6 +27,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.functions import cast_whole_number
 from orderhouse.operators import gold as g
 from orderhouse.operators import silver as s
 from orderhouse.operators import topic_stats as t
@@ -208,6 +209,21 @@ class LakehouseRefresh:
         self._overwrite_buckets(g.fact_order_item(part, keep=(BUCKET,)), "gold", "fact_order_item")
         self._overwrite_buckets(g.fact_rejects(part, keep=(BUCKET,)), "gold", "fact_rejects")
 
+    def _unloaded_fact(self, done: int) -> DataFrame:
+        """Fact rows whose line key has a bronze copy newer than run ``done``.
+
+        Only these can be missing from the warehouse: a line with no newer
+        copy was present at the last load and kept its winner.  Restricting
+        the candidates keeps their line-id range recent, so the warehouse's
+        key read covers recent keys only.
+        """
+        part = self._read_buckets("gold", "fact_order_item", self._touched(done)).drop(BUCKET)
+        new_keys = self.bronze(done).select(
+            cast_whole_number(F.col("order_id"), "bigint").alias("order_id"),
+            cast_whole_number(F.col("line_id"), "bigint").alias("line_id"),
+        ).where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
+        return part.join(new_keys.distinct(), LINE_KEY, "left_semi")
+
     def run(self) -> dict:
         """Carry new records through every layer; returns which layers were written."""
         latest = self.ingest()
@@ -240,7 +256,7 @@ class LakehouseRefresh:
         if done < latest:
             # Only fact buckets touched since the last load can hold unloaded lines.
             frames = {table: self.lake.read("gold", table) for table in ("dim_date", "dim_time", "dim_product")}
-            frames["fact_order_item"] = self._read_buckets("gold", "fact_order_item", self._touched(done)).drop(BUCKET)
+            frames["fact_order_item"] = self._unloaded_fact(done)
             small = product_join_is_small(frames["dim_product"])
             load_tables(frames, silver, self.lake, self.warehouse, small)
             self._mark("warehouse", latest)

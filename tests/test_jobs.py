@@ -196,6 +196,10 @@ def test_incremental_refresh_equals_full_rebuild(spark, tiny_folder):
     expected = build_from_bronze(spark, existing_bronze(spark, tiny_folder).unionByName(resumed)).fact
     got = touched.fact()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    keyed = expected.where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
+    loaded = store.read("fact_order_item").select("order_id", "line_id")
+    assert loaded.count() == keyed.select("order_id", "line_id").distinct().count()
+    assert loaded.exceptAll(keyed.select("order_id", "line_id").distinct()).count() == 0
 
 
 def test_streamed_aggregates_equal_batch_over_streamed_fact(spark, tiny_folder):
