@@ -81,8 +81,11 @@ def order_timestamps(silver: DataFrame) -> DataFrame:
     return silver.select("line_id", "order_date", "order_time")
 
 
-def product_rows(silver: DataFrame) -> DataFrame:
-    """Catalogue candidate rows: one per cleaned line with a product id."""
+def product_rows(silver: DataFrame, keep=()) -> DataFrame:
+    """Catalogue candidate rows: one per cleaned line with a product id.
+
+    Columns named in ``keep`` are carried along after the catalogue's.
+    """
     return silver.where(F.col("sku").isNotNull()).select(
         "sku",
         base_sku(F.col("sku")).alias("base_sku"),
@@ -91,6 +94,7 @@ def product_rows(silver: DataFrame) -> DataFrame:
         "ingredients",
         "product_name",
         "category",
+        *keep,
     )
 
 
