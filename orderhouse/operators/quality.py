@@ -56,11 +56,13 @@ def check_foreign_key(
 ) -> DataFrame:
     """Fact rows whose non-NULL key has no row in its dimension.
 
-    Anti-joins against the distinct dimension keys.  The minute dimension
-    has at most 1,440 keys and the date dimension one per calendar day, so
-    both are broadcast; product keys are broadcast only when the caller has
-    measured the dimension small, and otherwise left to AQE's sort-merge
-    join with skew splitting.
+    One scan of the fact: it is left-joined to the distinct keys of each
+    dimension with a presence flag, and every key whose flag is missing
+    becomes one violation row.  The minute dimension has at most 1,440 keys
+    and the date dimension one per calendar day, so both are broadcast;
+    product keys are broadcast only when the caller has measured the
+    dimension small, and otherwise joined by AQE's sort-merge join with
+    skew splitting.
     """
     products = dim_product.select("product_sk").distinct()
     checks = [
@@ -68,18 +70,18 @@ def check_foreign_key(
         ("time_id", F.broadcast(dim_time.select("time_id").distinct())),
         ("product_sk", F.broadcast(products) if broadcast_products else products),
     ]
-    parts = []
+    flagged = fact.select("order_id", "line_id", *[column for column, _ in checks])
     for column, keys in checks:
-        missing = fact.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        parts.append(
-            missing.select(
-                "order_id",
-                "line_id",
-                F.lit(column).alias("key_column"),
-                F.col(column).cast("bigint").alias("key_value"),
-            )
+        flagged = flagged.join(keys.select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
+    missing = F.array(*[
+        F.when(
+            F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
+            F.struct(F.lit(column).alias("key_column"), F.col(column).cast("bigint").alias("key_value")),
         )
-    return reduce(DataFrame.unionByName, parts)
+        for column, _ in checks
+    ])
+    found = flagged.select("order_id", "line_id", F.explode(F.filter(missing, lambda m: m.isNotNull())).alias("m"))
+    return found.select("order_id", "line_id", "m.key_column", "m.key_value")
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

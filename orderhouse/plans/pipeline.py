@@ -78,6 +78,8 @@ class LakehouseRefresh:
         self.warehouse = warehouse
         self.run_time = run_time
         self.buckets = self._stored_buckets(buckets)
+        self._done = None
+        self._touched_by_run = {}
 
     # -- bookkeeping -----------------------------------------------------
     def _stored_buckets(self, requested: int) -> int:
@@ -107,14 +109,29 @@ class LakehouseRefresh:
         return self.lake.read("bronze", "_positions").agg(F.max("run")).first()[0] or 0
 
     def _progress(self, layer: str) -> int:
-        if not self.lake.exists("meta", "_progress"):
-            return -1
-        done = self.lake.read("meta", "_progress").where(F.col("layer") == layer).agg(F.max("run")).first()[0]
-        return -1 if done is None else done
+        """Last bronze run ``layer`` has absorbed (-1 for none).
+
+        The stored progress is read once per refresh (one row per layer)
+        and kept current by ``_mark``.
+        """
+        if self._done is None:
+            self._done = {}
+            if self.lake.exists("meta", "_progress"):
+                stored = self.lake.read("meta", "_progress").groupBy("layer").agg(F.max("run").alias("run"))
+                self._done = {r["layer"]: r["run"] for r in stored.collect()}
+        return self._done.get(layer, -1)
 
     def _mark(self, layer: str, run: int) -> None:
         row = self.spark.createDataFrame([(layer, run)], "layer string, run int")
         self.lake.write(row, "meta", "_progress", mode="append")
+        self._done[layer] = run
+
+    def _touched(self, after_run: int) -> list:
+        """Key buckets holding bronze rows newer than ``after_run`` (at most ``buckets`` values)."""
+        if after_run not in self._touched_by_run:
+            rows = self.bronze(after_run).select(BUCKET).distinct().collect()
+            self._touched_by_run[after_run] = sorted(r[0] for r in rows)
+        return self._touched_by_run[after_run]
 
     # -- layers ----------------------------------------------------------
     def ingest(self) -> int:
@@ -154,9 +171,6 @@ class LakehouseRefresh:
         rows = self.lake.read("bronze", "order_lines").where(F.col("_run") > after_run)
         return rows.select(*BRONZE_SCHEMA.fieldNames(), key_bucket(self.buckets).alias(BUCKET))
 
-    def _touched(self, after_run: int) -> list:
-        """Key buckets holding bronze rows newer than ``after_run`` (at most ``buckets`` values)."""
-        return sorted(r[0] for r in self.bronze(after_run).select(BUCKET).distinct().collect())
 
     def _overwrite_buckets(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace only the key buckets present in ``df``.
@@ -226,6 +240,8 @@ class LakehouseRefresh:
 
     def run(self) -> dict:
         """Carry new records through every layer; returns which layers were written."""
+        self._done = None
+        self._touched_by_run = {}
         latest = self.ingest()
         written = {}
         done = self._progress("silver")
