@@ -230,3 +230,16 @@ def test_streamed_aggregates_equal_batch_over_streamed_fact(spark, tiny_folder):
         F.count(F.lit(1)).alias("lines"),
     )
     assert totals.exceptAll(batch_totals).count() == 0 and batch_totals.exceptAll(totals).count() == 0
+
+
+def test_warehouse_key_reads_are_split_and_range_limited(spark):
+    store = warehouse.embedded_warehouse(spark)
+    rows = spark.range(1, 1001).select((F.col("id") % 7).alias("order_id"), F.col("id").alias("line_id"))
+    store.append(rows, "lines")
+    every = store.read_keys("lines", ["order_id", "line_id"], "line_id")
+    assert every.rdd.getNumPartitions() == store.num_partitions
+    assert every.count() == 1000
+    recent = store.read_keys("lines", ["order_id", "line_id"], "line_id", 900, 2000)
+    assert sorted(r["line_id"] for r in recent.collect()) == list(range(900, 1001))
+    assert store.read_keys("lines", ["line_id"], "line_id", 5000, 6000).count() == 0
+    assert store.column_range("lines", "line_id") == (1, 1000)
