@@ -8,7 +8,7 @@ from orderhouse.plans.gold import build_gold
 
 def _order_products(spark: SparkSession, folder: str):
     gold = build_gold(spark, folder)
-    pairs = gold.lake.write(b.order_products(gold.star()), "gold", "order_products")
+    pairs = gold.lake.write_new(b.order_products(gold.star()), "gold", "order_products")
     total_orders = pairs.select("order_id").distinct().groupBy().count().scalar()
     return gold.lake, pairs, total_orders
 
@@ -21,14 +21,14 @@ def basket_pairs(spark: SparkSession, folder: str, min_orders: int = 20) -> Data
 
 def _model(spark: SparkSession, folder: str, min_support: float, min_confidence: float):
     lake, pairs, total = _order_products(spark, folder)
-    basket_rows = lake.write(b.baskets(pairs), "gold", "baskets")
+    basket_rows = lake.write_new(b.baskets(pairs), "gold", "baskets")
     return b.fp_growth(basket_rows, min_support, min_confidence), total, lake
 
 
 def frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
     """All sets of base products in at least ``min_support`` of orders, any size."""
     model, total, lake = _model(spark, folder, min_support, 0.2)
-    return lake.write(b.itemsets(model, total), "gold", "frequent_itemsets")
+    return lake.write_new(b.itemsets(model, total), "gold", "frequent_itemsets")
 
 
 def association_rules(
@@ -36,5 +36,5 @@ def association_rules(
 ) -> DataFrame:
     """Rules 'orders with these products also contain that product' above ``min_confidence``."""
     model, _, lake = _model(spark, folder, min_support, min_confidence)
-    return lake.write(b.rules(model), "gold", "association_rules")
+    return lake.write_new(b.rules(model), "gold", "association_rules")
 

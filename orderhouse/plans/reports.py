@@ -198,6 +198,11 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Largest (product key, ingredient) table broadcast to every task: two
+# narrow columns, a few tens of MB at most.
+BROADCAST_RECIPE_ROWS = 1_000_000
+
+
 def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold and lines per order day and ingredient, to plan stock.
 
@@ -213,8 +218,12 @@ def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_distinct(
         F.filter(F.transform(F.split(F.col("ingredients"), ","), lambda x: F.lower(F.trim(x))), lambda x: x != "")
     )
-    recipes = gold.dim_product.select("product_sk", F.explode(items).alias("ingredient"))
-    if gold.product_broadcast:
+    recipes = gold.lake.write_new(
+        gold.dim_product.select("product_sk", F.explode(items).alias("ingredient")), "gold", "recipes"
+    )
+    # The explode multiplies products by their ingredients, so the
+    # broadcast is decided on the written recipe rows, not on the products.
+    if recipes.count() <= BROADCAST_RECIPE_ROWS:
         recipes = F.broadcast(recipes)
     return (
         per_product.join(recipes, "product_sk")

@@ -84,6 +84,14 @@ class Lake:
         writer.save(self.path(layer, table))
         return self.read(layer, table)
 
+    def write_new(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Write a batch table under a name unique to this call and return it read back.
+
+        For intermediate tables in a lake shared by several jobs: a later
+        call never overwrites files that an earlier call's DataFrame reads.
+        """
+        return self.write(df, layer, f"{table}-{uuid.uuid4().hex}")
+
     def read_stream(self, layer: str, table: str, schema: StructType) -> DataFrame:
         """Rows appended to a table since this stream's checkpoint last saw it."""
         return self.spark.readStream.format(self.fmt).schema(schema).load(self.path(layer, table))

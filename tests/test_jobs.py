@@ -243,3 +243,13 @@ def test_warehouse_key_reads_are_split_and_range_limited(spark):
     assert sorted(r["line_id"] for r in recent.collect()) == list(range(900, 1001))
     assert store.read_keys("lines", ["line_id"], "line_id", 5000, 6000).count() == 0
     assert store.column_range("lines", "line_id") == (1, 1000)
+
+
+def test_earlier_results_survive_later_jobs_in_one_session(spark, tiny_folder):
+    pairs = baskets.basket_pairs(spark, tiny_folder, min_orders=2)
+    usage = reports.ingredient_usage(spark, tiny_folder)
+    before = (sorted(map(tuple, pairs.collect())), usage.count())
+    baskets.frequent_itemsets(spark, tiny_folder).collect()
+    baskets.basket_pairs(spark, tiny_folder, min_orders=3).collect()
+    reports.ingredient_usage(spark, tiny_folder).collect()
+    assert (sorted(map(tuple, pairs.collect())), usage.count()) == before
