@@ -6,7 +6,7 @@ Every job takes ``(spark, folder)`` and covers the whole table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import mixing, simhash, url_filter
+from orderhouse.llm import decontamination, mixing, simhash, url_filter
 from orderhouse.sources.tables import read_table
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
@@ -30,3 +30,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its url."""
     judged = url_filter.judge_urls(read_table(spark, folder, "pages"), ALLOWED_URLS, BLOCKED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    match = decontamination.benchmark_matches(read_table(spark, folder, "benchmark"), F.col("text"))
+    found = read_table(spark, folder, "documents").select("doc_id", match.alias("match"))
+    hit = decontamination.words_hit(F.col("match"))
+    return found.select(
+        "doc_id",
+        "match.n_words",
+        hit.alias("n_hit"),
+        F.size("match.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("match.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
