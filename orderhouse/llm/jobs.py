@@ -6,7 +6,7 @@ Every job takes ``(spark, folder)`` and covers the whole table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import decontamination, mixing, simhash, url_filter
+from orderhouse.llm import decontamination, mixing, simhash, toxicity, url_filter
 from orderhouse.sources.tables import read_table
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
@@ -45,3 +45,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("match.items", ",").cast("binary"), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that has not seen a third of the labels.
+
+    Documents whose id has a CRC-32 of 1 modulo 3 are held out of training.
+    """
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
