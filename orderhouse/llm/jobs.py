@@ -6,7 +6,7 @@ Every job takes ``(spark, folder)`` and covers the whole table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import decontamination, mixing, simhash, toxicity, url_filter
+from orderhouse.llm import decontamination, mixing, secrets, simhash, toxicity, url_filter
 from orderhouse.sources.tables import read_table
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
@@ -57,3 +57,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by kind and place."""
+    docs = read_table(spark, folder, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("spans"))
+    of_kind = lambda k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("entropy"))
+    return docs.select(
+        "doc_id",
+        *(of_kind(k).alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])),
+        F.sha2(secrets.span_names(known).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_names(F.col("spans")).alias("spans"),
+    )
