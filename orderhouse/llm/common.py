@@ -1,6 +1,8 @@
 """Helpers shared by the text operators."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,25 +33,24 @@ def word_count(text: Column) -> Column:
 
 
 def running_total(
-    df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], value: str, into: str
+    df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str | Column], value: str, into: str
 ) -> DataFrame:
     """Add ``into``: the sum of ``value`` over the rows before this one in its group.
 
     Rows are ordered by ``bucket`` and then ``order``.  Sums per bucket are
     accumulated first, so a group that holds a third of all rows is sorted
-    bucket by bucket in many tasks and not in one.  The key columns must not
-    be null.
+    bucket by bucket in many tasks and not in one.
     """
     keys = [*group, bucket]
     before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        df.groupBy(*keys)
+        df.groupBy(*(F.col(key).alias(f"key_{i}") for i, key in enumerate(keys)))
         .agg(F.sum(value).alias("bucket_sum"))
-        .select(*keys, F.coalesce(F.sum("bucket_sum").over(before), F.lit(0)).alias("bucket_start"))
-    )
-    return (
-        df.join(offsets, keys)
-        .withColumn(into, F.col("bucket_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .drop("bucket_start")
+        .withColumnsRenamed({f"key_{i}": key for i, key in enumerate(keys)})
+        .withColumn("bucket_start", F.coalesce(F.sum("bucket_sum").over(before), F.lit(0)))
+        .select(F.col("bucket_start"), *(F.col(key).alias(f"key_{i}") for i, key in enumerate(keys)))
     )
+    same = reduce(and_, (df[key].eqNullSafe(offsets[f"key_{i}"]) for i, key in enumerate(keys)))
+    total = F.col("bucket_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))
+    return df.join(offsets, same).withColumn(into, total).drop("bucket_start", *(f"key_{i}" for i in range(len(keys))))

@@ -113,8 +113,10 @@ def draw_blocks(targets: DataFrame, block_words: int, shard_slots: int, limit: f
     numbered = running_total(counts, ["source_no"], "shards", ["shard"], "count", "first_use")
     use = F.col("first_use") + F.col("i")
     epoch = F.floor(use / F.col("blocks"))
+    # A row here gives thousands of slots, so small partitions must not be merged.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        numbered.repartition("source_no", "shard")
+        numbered.repartition(tasks, "source_no", "shard")
         .withColumn("i", F.explode(F.expr("sequence(0L, count - 1)")))
         .where(use < F.floor(F.lit(limit)) * F.col("blocks"))
         .select(
@@ -181,7 +183,8 @@ class SourceMix:
 
     def words_taken(self, id_col: str = "doc_id") -> DataFrame:
         """Words that the mix takes of each document, repeats counted."""
-        uses = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+        # The planner takes the exploded slots for a tiny table; a merge join keeps them from being broadcast.
+        uses = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
         return (
             self.pieces()
             .select(F.col(f"doc.{id_col}").alias(id_col), "size", "source_no", "source_size", "target", "block", "n_words")
@@ -205,6 +208,6 @@ class SourceMix:
         words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+$)?"), F.lit(0))
         piece = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
         cut = self.pieces().where("n_words > 0").select("doc", "source_no", "block", piece.alias("piece"))
-        mixed = cut.join(self.slots, ["source_no", "block"])
+        mixed = cut.join(self.slots.hint("merge"), ["source_no", "block"])
         columns = [F.col("piece").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in self._docs.schema["doc"].dataType.names]
         return mixed.select(*columns)
