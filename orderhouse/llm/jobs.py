@@ -6,7 +6,8 @@ Every job takes ``(spark, folder)`` and covers the whole table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import decontamination, mixing, secrets, simhash, toxicity, url_filter
+from orderhouse.llm import decontamination, mixing, secrets, simhash, token_archive, toxicity, url_filter
+from orderhouse.sources.lake import Lake
 from orderhouse.sources.tables import read_table
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
@@ -70,3 +71,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.span_names(known).cast("binary"), 256).alias("base_sha256"),
         secrets.span_names(F.col("spans")).alias("spans"),
     )
+
+
+def token_archive_of(docs: DataFrame) -> DataFrame:
+    """Write the documents' token ids to a new archive and list what it holds."""
+    spark = docs.sparkSession
+    path = Lake.for_run(spark, "llm").path("tokens", "archive")
+    token_archive.write_tokens(docs, path, token_archive.tokenizer_text())
+    return token_archive.read_tokens(spark, path).select(
+        "doc_id",
+        "start",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.crc32("tokens").alias("ids_crc32"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The place, length and checksum of every document in a token archive of all documents."""
+    return token_archive_of(read_table(spark, folder, "documents"))
