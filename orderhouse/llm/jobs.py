@@ -6,7 +6,16 @@ Every job takes ``(spark, folder)`` and covers the whole table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.llm import decontamination, mixing, secrets, simhash, token_archive, toxicity, url_filter
+from orderhouse.llm import (
+    decontamination,
+    line_templates,
+    mixing,
+    secrets,
+    simhash,
+    token_archive,
+    toxicity,
+    url_filter,
+)
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.tables import read_table
 
@@ -73,7 +82,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_archive_of(docs: DataFrame) -> DataFrame:
+def archived_tokens(docs: DataFrame) -> DataFrame:
     """Write the documents' token ids to a new archive and list what it holds."""
     spark = docs.sparkSession
     path = Lake.for_run(spark, "llm").path("tokens", "archive")
@@ -88,4 +97,10 @@ def token_archive_of(docs: DataFrame) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The place, length and checksum of every document in a token archive of all documents."""
-    return token_archive_of(read_table(spark, folder, "documents"))
+    return archived_tokens(read_table(spark, folder, "documents"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that recur across them."""
+    cleaned = line_templates.drop_recurring_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_dropped")

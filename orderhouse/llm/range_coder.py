@@ -24,10 +24,12 @@ TOP = U(1 << 32)
 MAX_TOTAL = 1 << 24
 # An id counts this much more than one that has not occurred yet.
 STEP = 16
-MAX_STRIPS = 4096
+MAX_STRIPS = 8192
 STRIP_IDS = 256
-CONTEXTS = 1 << 20
+CONTEXTS = 1 << 18
 TRUST = 8
+# Steps after which order 0 takes in the new counts.
+REFRESH = 4
 HEADER = struct.Struct("<4sIIII")
 MAGIC = b"TOK1"
 
@@ -37,32 +39,41 @@ class _Model:
 
     def __init__(self, alphabet: int, strips: int):
         self.counts = np.ones(alphabet, np.int64)
+        self.total = alphabet
         self.recent = np.zeros((2, strips), np.int64)
-        self.guess = [np.zeros(CONTEXTS, np.int64) for _ in range(2)]
-        self.trust = [np.zeros(CONTEXTS, np.int64) for _ in range(2)]
+        # For each context the id that came last, times TRUST, plus how reliable it was.
+        self.seen = [np.zeros(CONTEXTS, np.int32) for _ in range(2)]
         self.outcomes = np.ones((2 * TRUST * TRUST, 3), np.int64)
+        self.steps = 0
 
     def predict(self, active: int) -> None:
         """Look up the predictions for the first ``active`` strips."""
         last, before = self.recent[:, :active]
-        self.slots = last % CONTEXTS, (last * 0x9E3779B1 + before * 0x85EBCA6B >> 8) % CONTEXTS
-        self.one, self.two = (guess[slot] for guess, slot in zip(self.guess, self.slots))
-        trust = [trust[slot] for trust, slot in zip(self.trust, self.slots)]
+        self.slots = last & (CONTEXTS - 1), (last * 0x9E3779B1 + before * 0x85EBCA6B >> 8) & (CONTEXTS - 1)
+        self.said = [seen[slot] for seen, slot in zip(self.seen, self.slots)]
+        self.one, self.two = (said // TRUST for said in self.said)
+        trust = [said % TRUST for said in self.said]
         self.cell = (trust[1] * TRUST + trust[0]) * 2 + (self.one == self.two)
-        self.mix = np.cumsum(self.outcomes, axis=1)[self.cell].astype(U)
-        self.below = np.concatenate(([0], np.cumsum(self.counts))).astype(U)
+        mix = np.zeros((len(self.outcomes), 4), U)
+        np.cumsum(self.outcomes, axis=1, out=mix[:, 1:], dtype=U)
+        self.mix = mix[self.cell]
+        if self.steps % REFRESH == 0:
+            self.below = np.zeros(len(self.counts) + 1, U)
+            np.cumsum(self.counts, out=self.below[1:], dtype=U)
+        self.steps += 1
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         self.outcomes += np.bincount(self.cell * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
-        for slot, guess, trust, said in zip(self.slots, self.guess, self.trust, (self.one, self.two)):
-            right = said == ids
-            trust[slot] = np.where(right, np.minimum(trust[slot] + 1, TRUST - 1), trust[slot] >> 1)
-            guess[slot] = ids
+        for slot, seen, said, guess in zip(self.slots, self.seen, self.said, (self.one, self.two)):
+            trust = said % TRUST
+            seen[slot] = ids * TRUST + np.where(guess == ids, np.minimum(trust + 1, TRUST - 1), trust >> 1)
         self.recent[1, : len(ids)] = self.recent[0, : len(ids)]
         self.recent[0, : len(ids)] = ids
-        self.counts += np.bincount(ids, minlength=len(self.counts)) * STEP
-        while self.counts.sum() >= MAX_TOTAL:
+        np.add.at(self.counts, ids, STEP)
+        self.total += len(ids) * STEP
+        while self.total >= MAX_TOTAL:
             self.counts = (self.counts + 1) // 2
+            self.total = int(self.counts.sum())
 
 
 class _Range:
@@ -76,13 +87,13 @@ class _Range:
         """Keep ``size`` units from ``start`` on; yield the strips whose first word is settled."""
         self.low[strips] += unit * start
         self.width[strips] = unit * size
-        while len(strips):
+        while True:
             low, width = self.low[strips], self.width[strips]
-            narrow = width < TOP
-            settled = ((low ^ (low + width)) < TOP) | narrow
-            strips, low, width, crossing = (x[settled] for x in (strips, low, width, (low ^ (low + width)) >= TOP))
-            if not len(strips):
+            crossing = (low ^ (low + width)) >= TOP
+            settled = np.flatnonzero(~crossing | (width < TOP))
+            if not len(settled):
                 break
+            strips, low, width, crossing = strips[settled], low[settled], width[settled], crossing[settled]
             # An interval that is narrow and crosses a word's end is cut there.
             width = np.where(crossing, (U(0) - low) & (TOP - U(1)), width)
             yield strips, low >> WORD
@@ -117,7 +128,7 @@ def encode(ids: np.ndarray) -> bytes:
         now = columns[step, : len(lanes)]
         model.predict(len(lanes))
         outcome = np.where(now == model.two, 0, np.where(now == model.one, 1, 2))
-        edges = np.concatenate((np.zeros((len(lanes), 1), U), model.mix), axis=1)
+        edges = model.mix
         start = edges[lanes, outcome]
         put(lanes, start, edges[lanes, outcome + 1] - start, edges[:, 3])
         rest = np.flatnonzero(outcome == 2)
@@ -136,7 +147,7 @@ def encode(ids: np.ndarray) -> bytes:
 def decode(block: bytes) -> np.ndarray:
     """The ids of a block.  Raises ValueError if the block is damaged."""
     magic, count, alphabet, strips, checksum = HEADER.unpack_from(block)
-    if magic != MAGIC or (strips, strips and -(-count // strips)) != (_shape(count)[0], strips and -(-count // strips)):
+    if magic != MAGIC or strips != _shape(count)[0]:
         raise ValueError("not a block of token ids")
     length = _shape(count)[1]
     sizes = np.frombuffer(block, "<u4", strips, HEADER.size).astype(np.int64)
@@ -169,7 +180,7 @@ def decode(block: bytes) -> np.ndarray:
     for step in range(length):
         lanes = everyone[: strips if step < last else strips - 1]
         model.predict(len(lanes))
-        edges = np.concatenate((np.zeros((len(lanes), 1), U), model.mix), axis=1)
+        edges = model.mix
         outcome = take(lanes, edges[:, 3], find_outcome)
         now = np.where(outcome == 0, model.two, model.one)
         rest = np.flatnonzero(outcome == 2)
