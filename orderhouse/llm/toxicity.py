@@ -119,7 +119,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("labelled"), "labelled", "toxic")
         .limit(max_documents)
     )
-    sample = docs.join(chosen, docs[id_col] == chosen["labelled"]).select("labelled", docs[text_col].alias("text"), "toxic")
+    sample = docs.join(chosen, docs[id_col] == chosen["labelled"]).select(chosen["labelled"], docs[text_col].alias("text"), chosen["toxic"])
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(batches).sort_values(["labelled", "toxic"], kind="stable")
