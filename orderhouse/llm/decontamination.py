@@ -20,7 +20,7 @@ from orderhouse.llm.suffix_array import END, SuffixArray, word_numbers
 SEPARATED = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 # Benchmark text that one pass over the corpus looks for; more text takes more passes.
 PASS_CHARS = 16_000_000
 RESULT = "n_words long, spans array<struct<start: long, stop: long>>, items array<string>"

@@ -8,6 +8,7 @@ sentence scores, and these point to the offending sentences.
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -38,11 +39,11 @@ def terms(sentence: str) -> set[str]:
     return words | {word[:STEM_LETTERS] + "-" for word in words if len(word) > STEM_LETTERS}
 
 
-def _telling_terms(documents: list[list[set[str]]], toxic: np.ndarray) -> list[str]:
+def _telling_terms(texts: list[str | None], toxic: np.ndarray) -> list[str]:
     """The terms whose share of documents differs most between the labels, in standard errors."""
     counts = [Counter(), Counter()]
-    for parts, label in zip(documents, toxic.tolist()):
-        counts[label].update(set().union(*parts))
+    for text, label in zip(texts, toxic.tolist()):
+        counts[label].update(terms((text or "").lower()))
     sizes = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
     names = sorted(t for t in counts[0] | counts[1] if counts[0][t] + counts[1][t] >= MIN_DOCUMENTS)
     found = np.array([[counts[0][t], counts[1][t]] for t in names], float).reshape(-1, 2)
@@ -64,13 +65,20 @@ class SentenceModel:
         cls, texts: list[str | None], toxic: np.ndarray, steps: int = 300, rate: float = 0.2, decay: float = 1e-5
     ) -> "SentenceModel":
         """Fit to document labels: gradient descent (Adam) on the likelihood of the noisy-or."""
-        documents = [[terms(s) for s in sentences(text)] for text in texts]
-        names = _telling_terms(documents, toxic)
+        names = _telling_terms(texts, toxic)
         number = {term: i for i, term in enumerate(names)}
-        sizes = np.fromiter(map(len, documents), np.int64, len(documents))
-        starts, total = np.cumsum(sizes) - sizes, int(sizes.sum())
-        known = ((row, number[t]) for row, s in enumerate(s for d in documents for s in d) for t in s & number.keys())
-        row, column = np.array(list(known), np.int64).reshape(-1, 2).T
+        # Only the numbers of known terms are kept, never the words of all sentences at once.
+        row, column, sizes, total = array("q"), array("q"), [], 0
+        for text in texts:
+            parts = sentences(text)
+            for i, sentence in enumerate(parts, total):
+                found = sorted(number[term] for term in terms(sentence) & number.keys())
+                row.extend([i] * len(found))
+                column.extend(found)
+            sizes.append(len(parts))
+            total += len(parts)
+        row, column, sizes = (np.array(x, np.int64) for x in (row, column, sizes))
+        starts = np.cumsum(sizes) - sizes
         weights = np.zeros(len(names) + 1)
         # The last weight is the base value; at first an average document has the average label.
         weights[-1] = math.log(max(toxic.mean(), 1e-3) / sizes.mean())
