@@ -21,7 +21,7 @@ from orderhouse.functions.clock import (
     timeslot,
 )
 from orderhouse.functions.ordering import nulls_last_key, unpack_nulls_last_key
-from orderhouse.functions.parsing import decode_text, is_json_object, is_nan_text, parse_wire_record
+from orderhouse.functions.parsing import decode_text, is_nan_text, parse_wire_record
 from orderhouse.functions.products import base_sku, surrogate_key
 
 __all__ = [
@@ -32,7 +32,6 @@ __all__ = [
     "date_key",
     "decode_text",
     "hour_of_time_key",
-    "is_json_object",
     "is_nan_text",
     "minute_label",
     "minute_of_time_key",

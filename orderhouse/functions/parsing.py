@@ -6,28 +6,14 @@ from pyspark.sql import types as T
 
 from orderhouse.schemas import WIRE_FIELDS, WIRE_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
+# Follows each text when it is parsed, to see that nothing stands between the two.
+_END = "end of record"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def decode_text(value: Column) -> Column:
     """Binary record value as UTF-8 text; invalid bytes become U+FFFD."""
-    return value.cast("string")
-
-
-def _parse(text: Column) -> Column:
-    return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (bare NaN numbers allowed).
-
-    Arrays, scalars, empty and truncated text are corrupt records to the
-    permissive parser, or give no struct at all.
-    """
-    parsed = _parse(text)
-    return parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def parse_wire_record(text: Column) -> Column:
@@ -35,14 +21,17 @@ def parse_wire_record(text: Column) -> Column:
 
     A JSON string keeps its text; a number keeps its numeric value as text;
     ``NaN`` becomes the non-numeric text ``"NaN"``; null or absent fields are
-    NULL and extra fields are ignored.  Anything that is not a JSON object
-    gives a NULL struct, so all twelve fields read as NULL.  One parse per
-    record: the object test reuses the parsed struct.
+    NULL and extra fields are ignored.  Anything that is not one JSON object
+    gives a NULL struct, so all twelve fields read as NULL.
+
+    The JSON reader stops after the first value and would accept text behind
+    it.  So the record is read as the first of two array elements, and counts
+    only if the second is the known one.
     """
-    parsed = _parse(text)
-    is_object = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-    fields = F.struct(*[parsed.getField(name).alias(name) for name in WIRE_FIELDS])
-    return F.when(is_object, fields)
+    both = F.concat(F.lit("["), text, F.lit(f',{{"{WIRE_FIELDS[0]}":"{_END}"}}]'))
+    parsed = F.from_json(both, T.ArrayType(WIRE_SCHEMA), _PARSE_OPTIONS)
+    alone = (F.size(parsed) == 2) & (parsed[1][WIRE_FIELDS[0]] == _END)
+    return F.when(alone, parsed[0])
 
 
 def is_nan_text(text: Column) -> Column:

@@ -22,19 +22,16 @@ from orderhouse.functions import (
 from orderhouse.schemas import FACT_COLUMNS
 
 
-def dim_date(silver: DataFrame) -> DataFrame:
-    """One row per distinct order day seen, with its key and calendar parts."""
-    days = silver.where(F.col("order_date").isNotNull()).select("order_date").distinct()
+def date_rows(days: DataFrame) -> DataFrame:
+    """Distinct order days with their key and calendar parts."""
     d = F.col("order_date")
-    parts = calendar_parts(d)
-    return days.select(date_key(d).alias("date_id"), d, *[c.alias(n) for n, c in parts.items()])
+    return days.select(date_key(d).alias("date_id"), d, *[c.alias(n) for n, c in calendar_parts(d).items()])
 
 
-def dim_time(silver: DataFrame) -> DataFrame:
-    """One row per distinct valid minute of day seen, with hour, minute and timeslot."""
-    keys = silver.select(time_key(F.col("order_time")).alias("time_id")).where(F.col("time_id").isNotNull())
+def time_rows(keys: DataFrame) -> DataFrame:
+    """Distinct minute keys with their label, hour, minute and timeslot."""
     k = F.col("time_id")
-    return keys.distinct().select(
+    return keys.select(
         k,
         minute_label(k).alias("order_time"),
         hour_of_time_key(k).alias("hour"),
@@ -43,6 +40,17 @@ def dim_time(silver: DataFrame) -> DataFrame:
     )
 
 
+def dim_date(silver: DataFrame) -> DataFrame:
+    """One row per distinct order day seen, with its key and calendar parts."""
+    return date_rows(silver.where(F.col("order_date").isNotNull()).select("order_date").distinct())
+
+
+def dim_time(silver: DataFrame) -> DataFrame:
+    """One row per distinct valid minute of day seen, with hour, minute and timeslot."""
+    keys = silver.select(time_key(F.col("order_time")).alias("time_id"))
+    return time_rows(keys.where(F.col("time_id").isNotNull()).distinct())
+
+
 def dim_product(catalog: DataFrame, key_method: str = "crc32") -> DataFrame:
     """Catalogue rows plus the stateless surrogate key ``product_sk``."""
     return catalog.select("*", surrogate_key(F.col("sku"), key_method).alias("product_sk"))
@@ -99,22 +107,14 @@ def time_attributes(fact: DataFrame) -> DataFrame:
     return fact.select("*", hour.alias("hour"), timeslot(hour).alias("timeslot"))
 
 
-PRODUCT_ATTRIBUTES = ("sku", "base_sku", "size", "product_name", "category")
+PRODUCT_ATTRIBUTES = ("base_sku", "size", "product_name", "category")
 
 
-def with_products(fact: DataFrame, dim_product_rows: DataFrame, broadcast: bool, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
-    """Fact rows joined to their product dimension rows by ``product_sk``.
+def with_products(lines: DataFrame, dim_product_rows: DataFrame, attributes=PRODUCT_ATTRIBUTES) -> DataFrame:
+    """Fact lines joined to their product's attributes by ``sku``.
 
-    ``broadcast`` should be decided from the dimension's measured size (see
-    ``plans.gold.product_join_is_small``); otherwise the join is left to AQE,
-    which splits the hot product's partition if one product dominates.
+    The product id and not its surrogate key is compared, since two ids may
+    share a key.  A large catalogue gives a sort-merge join, whose hot
+    product's partition is split at run time.
     """
-    dim = dim_product_rows.select("product_sk", *attributes)
-    if broadcast:
-        dim = F.broadcast(dim)
-    return fact.join(dim, "product_sk")
-
-
-def star(fact: DataFrame, dim_product_rows: DataFrame, broadcast: bool) -> DataFrame:
-    """Fact rows with their date, minute and product attributes."""
-    return with_products(time_attributes(date_attributes(fact)), dim_product_rows, broadcast)
+    return lines.join(dim_product_rows.select("sku", *attributes), "sku")

@@ -39,7 +39,8 @@ def sales_by(star: DataFrame, grain, measures=("revenue", "orders", "lines")) ->
 
 def per_order_value(revenue_col: Column, orders_col: Column) -> Column:
     """Revenue per order rounded half up to cents; NULL with no orders."""
-    ratio = F.try_divide(revenue_col.cast("decimal(38,6)"), orders_col.cast("decimal(38,0)"))
+    # These types leave the quotient twenty decimals, so that only the last step rounds to cents.
+    ratio = F.try_divide(revenue_col.cast("decimal(20,2)"), orders_col.cast("decimal(20,0)"))
     return F.when(orders_col > 0, F.round(ratio, 2).cast("decimal(20,2)"))
 
 

@@ -7,10 +7,10 @@ instead of failing halfway through it.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderhouse.functions import cast_whole_number, time_key
+from orderhouse.functions import cast_money, cast_whole_number, parse_day_first_date, time_key
 from orderhouse.schemas import WAREHOUSE_TABLES, WIRE_FIELDS
 
 
@@ -52,23 +52,19 @@ def check_foreign_key(
     dim_date: DataFrame,
     dim_time: DataFrame,
     dim_product: DataFrame,
-    broadcast_products: bool = False,
 ) -> DataFrame:
     """Fact rows whose non-NULL key has no row in its dimension.
 
     One scan of the fact: it is left-joined to the distinct keys of each
     dimension with a presence flag, and every key whose flag is missing
     becomes one violation row.  The minute dimension has at most 1,440 keys
-    and the date dimension one per calendar day, so both are broadcast;
-    product keys are broadcast only when the caller has measured the
-    dimension small, and otherwise joined by AQE's sort-merge join with
-    skew splitting.
+    and the date dimension one per calendar day, so both are broadcast; the
+    join to the products is left to the planner.
     """
-    products = dim_product.select("product_sk").distinct()
     checks = [
         ("date_id", F.broadcast(dim_date.select("date_id").distinct())),
         ("time_id", F.broadcast(dim_time.select("time_id").distinct())),
-        ("product_sk", F.broadcast(products) if broadcast_products else products),
+        ("product_sk", dim_product.select("product_sk").distinct()),
     ]
     flagged = fact.select("order_id", "line_id", *[column for column, _ in checks])
     for column, keys in checks:
@@ -92,13 +88,13 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype, _ in WAREHOUSE_TABLES[table]])
 
 
-def warehouse_schema(spark) -> DataFrame:
-    """One row per warehouse column: table, position, name, type and nullability."""
-    rows = [
-        (table, position, name, dtype, nullable)
-        for table, columns in WAREHOUSE_TABLES.items()
-        for position, (name, dtype, nullable) in enumerate(columns, start=1)
-    ]
+def warehouse_schema(spark, conformed: dict) -> DataFrame:
+    """One row per column of the conformed tables: table, position, name, type and nullability."""
+    rows = []
+    for table, frame in conformed.items():
+        nullable = {name: may_be_null for name, _, may_be_null in WAREHOUSE_TABLES[table]}
+        for position, (name, dtype) in enumerate(frame.dtypes, start=1):
+            rows.append((table, position, name, dtype, nullable[name]))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean"
     )
@@ -157,25 +153,26 @@ def price_mismatches(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_reconciliation(silver: DataFrame) -> DataFrame:
-    """Per order day: cleaned lines against fact lines plus rejected lines.
+def daily_reconciliation(silver: DataFrame, fact: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per order day: cleaned lines against the fact's lines plus the rejected lines.
 
-    One pass with conditional sums: a line is in the fact when it has a
-    date, a valid time and a product id, and rejected otherwise.
+    The three tables are summed by day, each on its own, so a line that one of
+    them lacks or has twice shows as ``balanced = false``.
     """
-    in_fact = F.col("order_date").isNotNull() & time_key(F.col("order_time")).isNotNull() & F.col("sku").isNotNull()
-    flagged = silver.select("order_date", "total_price", in_fact.alias("in_fact"))
+    tables = {"cleaned": silver, "fact": fact, "rejected": rejects}
+    rows = reduce(
+        DataFrame.unionByName,
+        (table.select("order_date", "total_price", F.lit(name).alias("origin")) for name, table in tables.items()),
+    )
+
+    def lines(name):
+        return F.count_if(F.col("origin") == name)
 
-    def money(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("total_price"))), F.lit(0)).cast("decimal(20,2)")
+    def money(name):
+        return F.coalesce(F.sum(F.when(F.col("origin") == name, F.col("total_price"))), F.lit(0)).cast("decimal(20,2)")
 
-    per_day = flagged.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("cleaned_lines"),
-        F.count_if(F.col("in_fact")).alias("fact_lines"),
-        F.count_if(~F.col("in_fact")).alias("rejected_lines"),
-        money(F.lit(True)).alias("cleaned_revenue"),
-        money(F.col("in_fact")).alias("fact_revenue"),
-        money(~F.col("in_fact")).alias("rejected_revenue"),
+    per_day = rows.groupBy("order_date").agg(
+        *[lines(name).alias(f"{name}_lines") for name in tables], *[money(name).alias(f"{name}_revenue") for name in tables]
     )
     balanced = (F.col("cleaned_lines") == F.col("fact_lines") + F.col("rejected_lines")) & (
         F.col("cleaned_revenue") == F.col("fact_revenue") + F.col("rejected_revenue")
@@ -192,3 +189,70 @@ def csv_quarantine(rows: DataFrame) -> DataFrame:
         .when(cast_whole_number(F.col("line_id")).isNull(), F.lit("no_line_id"))
     )
     return rows.select(*WIRE_FIELDS, reason.alias("reason"))
+
+
+def price_changes(silver: DataFrame) -> DataFrame:
+    """Each product's daily units under a price and under the price before it.
+
+    A price's days run from its first to its last sale, both included.
+    """
+    per_price = (
+        silver.where(F.col("sku").isNotNull() & F.col("unit_price").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("sku", F.col("unit_price").alias("new_price"))
+        .agg(
+            F.min("order_date").alias("changed_on"),
+            F.date_diff(F.max("order_date"), F.min("order_date")).alias("days"),
+            F.sum(F.coalesce("quantity", F.lit(0))).alias("units"),
+        )
+        .withColumn("new_daily_units", F.col("units") / (F.col("days") + 1))
+    )
+    in_order = Window.partitionBy("sku").orderBy("changed_on", "new_price")
+    change = F.when(F.col("old_daily_units") != 0, F.col("new_daily_units") / F.col("old_daily_units") - 1)
+    return (
+        per_price.withColumn("old_price", F.lag("new_price").over(in_order))
+        .withColumn("old_daily_units", F.lag("new_daily_units").over(in_order))
+        .where(F.col("old_price").isNotNull())
+        .select("sku", "old_price", "new_price", "changed_on", "old_daily_units", "new_daily_units", change.alias("change"))
+    )
+
+
+def field_profile(bronze: DataFrame) -> DataFrame:
+    """Per wire field: missing, unusable and distinct values, and their range.
+
+    A value is usable if the cleaning step's cast accepts it.  Values are
+    counted per field and text first, so that a frequent one is summed up
+    before it is shuffled.
+    """
+    number = {
+        **{name: cast_whole_number(F.col(name), "bigint") for name in ("line_id", "order_id")},
+        "quantity": cast_whole_number(F.col("quantity"), "int"),
+        "unit_price": cast_money(F.col("unit_price"), 8),
+        "total_price": cast_money(F.col("total_price"), 10),
+    }
+    text = {
+        "order_date": parse_day_first_date(F.col("order_date")).cast("string"),
+        "order_time": F.when(time_key(F.col("order_time")).isNotNull(), F.col("order_time")),
+    }
+    entries = [
+        F.struct(
+            F.lit(name).alias("field"),
+            F.col(name).isNull().alias("missing"),
+            number.get(name, F.lit(None)).cast("decimal(38,2)").alias("number"),
+            (number[name].cast("string") if name in number else text.get(name, F.col(name))).alias("value"),
+        )
+        for name in WIRE_FIELDS
+    ]
+    counted = (
+        bronze.select(F.explode(F.array(*entries)).alias("e"))
+        .groupBy("e.field", "e.missing", "e.number", "e.value")
+        .agg(F.count("*").alias("n"))
+    )
+    usable = F.when(F.col("value").isNotNull(), F.struct("number", "value"))
+    return counted.groupBy("field").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(~F.col("missing") & F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("invalid"),
+        F.count("value").alias("distinct_values"),
+        F.min(usable)["value"].alias("min_value"),
+        F.max(usable)["value"].alias("max_value"),
+    )

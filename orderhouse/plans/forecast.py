@@ -1,8 +1,9 @@
 """Demand forecasts and product sales-shape clusters for planning.
 
 Forecasts are seasonal means: the expected value for a weekday (and hour)
-is the average over the last ``weeks`` weeks of that weekday's sales days,
-so busy lunch hours on Fridays forecast differently from Monday nights.
+is the average over all of that weekday's sales days, in which recent days
+weigh more, so busy lunch hours on Fridays forecast differently from Monday
+nights.
 Everything is keyed aggregation plus joins on the weekday key; no
 product-by-day grid is materialised.
 """
@@ -26,18 +27,19 @@ def slot_label(hour: int) -> str:
     return next((label for label, first, last in TIMESLOTS if first <= hour <= last), LATE_NIGHT)
 
 
-def _recent(star: DataFrame, weeks: int):
-    last_day = star.select(F.max("order_date")).scalar()
-    recent = star.where(F.col("order_date") > F.date_sub(last_day, weeks * 7))
-    return last_day, recent
+def _sales_days(sales: DataFrame, last_day, half_life_days: float) -> DataFrame:
+    """Every sales day with its weekday and its weight, which halves every ``half_life_days``."""
+    age = F.date_diff(last_day, F.col("order_date"))
+    return sales.select("order_date").distinct().select(
+        "order_date",
+        weekday_num(F.col("order_date")).alias("weekday_num"),
+        F.pow(F.lit(0.5), age / half_life_days).alias("weight"),
+    )
 
 
-def _weekday_days(recent: DataFrame) -> DataFrame:
-    """How many sales days of each weekday the recent window holds."""
-    return (
-        recent.select("order_date").distinct().groupBy(weekday_num(F.col("order_date")).alias("weekday_num"))
-        .agg(F.count(F.lit(1)).alias("days"))
-    )
+def _weekdays(days: DataFrame) -> DataFrame:
+    """Number and total weight of each weekday's sales days."""
+    return days.groupBy("weekday_num").agg(F.count("*").alias("days"), F.sum("weight").alias("weight"))
 
 
 def _future_days(spark: SparkSession, last_day, days: int) -> DataFrame:
@@ -46,47 +48,61 @@ def _future_days(spark: SparkSession, last_day, days: int) -> DataFrame:
     return seed.select("day", weekday_num(F.col("day")).alias("weekday_num"))
 
 
-def demand_forecast_hourly(spark: SparkSession, folder: str, weeks: int = 8) -> DataFrame:
+def demand_forecast_hourly(spark: SparkSession, folder: str, half_life_days: float = 28) -> DataFrame:
     """Expected distinct orders for each hour of the seven days after the last sales day."""
-    star = build_gold(spark, folder).star()
-    last_day, recent = _recent(star, weeks)
-    per_hour = recent.where(F.col("order_id").isNotNull()).groupBy(
-        weekday_num(F.col("order_date")).alias("weekday_num"), "hour"
-    ).agg(F.count_distinct("order_date", "order_id").alias("orders"))
+    sales = build_gold(spark, folder).sales()
+    last_day = sales.select(F.max("order_date")).scalar()
+    days = _sales_days(sales, last_day, half_life_days)
+    per_hour = (
+        sales.where(F.col("order_id").isNotNull())
+        .groupBy("order_date", "hour")
+        .agg(F.count_distinct("order_id").alias("orders"))
+        .join(days, "order_date")
+        .groupBy("weekday_num", "hour")
+        .agg(F.sum(F.col("orders") * F.col("weight")).alias("weighted_orders"))
+    )
     hours = _future_days(spark, last_day, 7).select("day", "weekday_num", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return (
-        hours.join(F.broadcast(_weekday_days(recent)), "weekday_num", "left")
+        hours.join(F.broadcast(_weekdays(days)), "weekday_num", "left")
         .join(F.broadcast(per_hour), ["weekday_num", "hour"], "left")
         .select(
             F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"), F.lit(0), F.lit(0)).alias("hour_start"),
             "weekday_num",
             "hour",
             timeslot(F.col("hour")).alias("timeslot"),
-            F.coalesce(F.col("orders") / F.col("days"), F.lit(0.0)).alias("orders_forecast"),
+            F.coalesce(F.col("weighted_orders") / F.col("weight"), F.lit(0.0)).alias("orders_forecast"),
             F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("history_days"),
         )
     )
 
 
-def product_demand_forecast(spark: SparkSession, folder: str, horizon_days: int = 14, weeks: int = 8) -> DataFrame:
+def product_demand_forecast(
+    spark: SparkSession, folder: str, horizon_days: int = 14, half_life_days: float = 28
+) -> DataFrame:
     """Expected daily quantity per product for the ``horizon_days`` after the last sales day."""
-    star = build_gold(spark, folder).star()
-    last_day, recent = _recent(star, weeks)
-    per_weekday = recent.groupBy("sku", weekday_num(F.col("order_date")).alias("weekday_num")).agg(
-        F.sum("quantity").alias("quantity")
+    sales = build_gold(spark, folder).sales()
+    last_day = sales.select(F.max("order_date")).scalar()
+    days = _sales_days(sales, last_day, half_life_days)
+    per_weekday = (
+        sales.groupBy("sku", "order_date")
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(days, "order_date")
+        .groupBy("sku", "weekday_num")
+        .agg(F.sum(F.col("quantity") * F.col("weight")).alias("weighted_quantity"))
     )
-    rates = per_weekday.join(F.broadcast(_weekday_days(recent)), "weekday_num").select(
-        "sku", "weekday_num", (F.col("quantity") / F.col("days")).alias("quantity_forecast")
+    rates = per_weekday.join(F.broadcast(_weekdays(days)), "weekday_num").select(
+        "sku", "weekday_num", (F.col("weighted_quantity") / F.col("weight")).alias("quantity_forecast")
     )
-    days = _future_days(spark, last_day, horizon_days)
+    future = _future_days(spark, last_day, horizon_days)
     # Each product gets all seven weekdays (a bounded expansion, not a join);
-    # weekdays without recent sales forecast zero.
+    # weekdays without sales forecast zero.
     week = F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday_num")
-    grid_keys = star.select("sku").distinct().select("sku", week)
-    filled = grid_keys.join(rates, ["sku", "weekday_num"], "left").select(
-        "sku", "weekday_num", F.coalesce(F.col("quantity_forecast"), F.lit(0.0)).alias("quantity_forecast")
+    filled = (
+        sales.select("sku").distinct().select("sku", week)
+        .join(rates, ["sku", "weekday_num"], "left")
+        .select("sku", "weekday_num", F.coalesce(F.col("quantity_forecast"), F.lit(0.0)).alias("quantity_forecast"))
     )
-    return filled.join(F.broadcast(days), "weekday_num").select(
+    return filled.join(F.broadcast(future), "weekday_num").select(
         "sku", F.col("day").alias("forecast_date"), "weekday_num", "quantity_forecast"
     )
 
@@ -97,9 +113,9 @@ def product_hour_profile_clusters(spark: SparkSession, folder: str, k: int = 4,
     Each cluster is named by the meal timeslot holding most of its centre's
     share, e.g. lunch items versus late-night items.
     """
-    star = build_gold(spark, folder).star()
+    sales = build_gold(spark, folder).sales()
     slot = ((weekday_num(F.col("order_date")) - 1) * 24 + F.col("hour")).alias("slot")
-    per_slot = star.where(F.col("quantity").isNotNull()).groupBy("sku", slot).agg(F.sum("quantity").alias("q"))
+    per_slot = sales.where(F.col("quantity").isNotNull()).groupBy("sku", slot).agg(F.sum("quantity").alias("q"))
     totals = per_slot.groupBy("sku").agg(F.sum("q").alias("units"))
     shares = per_slot.join(totals, "sku").where(F.col("units") > 0).select(
         "sku", "slot", (F.col("q") / F.col("units")).alias("share")

@@ -1,9 +1,9 @@
 """Build the silver and gold tables of one run.
 
-The cleaned silver table is written once and every derived table reads it
-back, so the raw scan, JSON parse and deduplication shuffle run once per
-run.  The product dimension is written too, which measures its size before
-deciding whether a broadcast join is safe.
+Every table is written once, in order: the cleaned lines, the three
+dimensions, then the fact and its rejects.  Checks and reports read them back,
+so nothing is parsed or keyed again, and since a written table's size is known,
+Spark decides by itself which joins to broadcast.
 """
 
 from dataclasses import dataclass
@@ -13,113 +13,84 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.operators import gold as g
 from orderhouse.operators.silver import clean_lines, product_catalog
 from orderhouse.plans.inputs import DEFAULT_RUN_TIME, bronze_rows
+from orderhouse.schemas import FACT_COLUMNS
 from orderhouse.sources.lake import Lake, shared_root
 from orderhouse.sources.tables import table_path
 
-# Largest product dimension that is broadcast to every task; the join uses
-# six narrow columns, so this bounds the broadcast at a few tens of MB.
-BROADCAST_PRODUCT_ROWS = 500_000
-
 
 @dataclass
 class Gold:
+    """Written tables.  ``lines`` is the fact with each line's ``sku``, ``set_aside`` the rejects with their day."""
+
     lake: Lake
     silver: DataFrame
+    dim_date: DataFrame
+    dim_time: DataFrame
     dim_product: DataFrame
-    product_broadcast: bool
-    key_method: str = "crc32"
+    lines: DataFrame
+    set_aside: DataFrame
 
     @property
     def catalog(self) -> DataFrame:
         return self.dim_product.drop("product_sk")
 
-    @property
-    def dim_date(self) -> DataFrame:
-        return g.dim_date(self.silver)
-
-    @property
-    def dim_time(self) -> DataFrame:
-        return g.dim_time(self.silver)
-
     @property
     def fact(self) -> DataFrame:
-        return g.fact_order_item(self.silver, self.key_method)
+        return self.lines.select(*FACT_COLUMNS)
 
     @property
     def rejects(self) -> DataFrame:
-        return g.fact_rejects(self.silver)
-
-    def star(self, fact: DataFrame | None = None) -> DataFrame:
-        """Fact rows (or a filtered subset) with their dimension attributes."""
-        return g.star(self.fact if fact is None else fact, self.dim_product, self.product_broadcast)
+        return self.set_aside.drop("order_date")
 
+    def sales(self) -> DataFrame:
+        """Fact lines with their date and minute attributes."""
+        return g.time_attributes(g.date_attributes(self.lines))
 
-def product_join_is_small(dim_product_rows: DataFrame, max_rows: int = BROADCAST_PRODUCT_ROWS) -> bool:
-    """True when the (already written) product dimension may be broadcast."""
-    return dim_product_rows.count() <= max_rows
+    def star(self) -> DataFrame:
+        """Fact lines with their date, minute and product attributes."""
+        return g.with_products(self.sales(), self.dim_product)
 
 
-def build_from_bronze(
-    spark: SparkSession,
-    bronze: DataFrame,
-    lake: Lake | None = None,
-    key_method: str = "crc32",
-    max_broadcast_rows: int = BROADCAST_PRODUCT_ROWS,
-) -> Gold:
+def build_from_bronze(spark: SparkSession, bronze: DataFrame, lake: Lake | None = None, key_method: str = "crc32") -> Gold:
     lake = lake or Lake.for_run(spark, "gold")
     # Sorting each task's rows by day keeps row groups date-clustered, so
     # date filters skip row groups by their statistics; one file per task.
     silver = lake.write(clean_lines(bronze).sortWithinPartitions("order_date"), "silver", "silver_clean")
-    dim_product = lake.write(g.dim_product(product_catalog(silver), key_method), "gold", "dim_product")
-    small = product_join_is_small(dim_product, max_broadcast_rows)
-    return Gold(lake, silver, dim_product, small, key_method)
+    return Gold(
+        lake,
+        silver,
+        lake.write(g.dim_date(silver), "gold", "dim_date"),
+        lake.write(g.dim_time(silver), "gold", "dim_time"),
+        lake.write(g.dim_product(product_catalog(silver), key_method), "gold", "dim_product"),
+        lake.write(g.fact_order_item(silver, key_method, keep=("sku",)), "gold", "fact_order_item"),
+        lake.write(g.fact_rejects(silver, keep=("order_date",)), "gold", "fact_rejects"),
+    )
 
 
 # Gold tables already built in this process, by session and input snapshot.
 _built: dict = {}
 
 
-def input_fingerprint(spark: SparkSession, paths) -> tuple:
-    """(path, length, modification time) of every file under ``paths``.
+def input_snapshot(spark: SparkSession, path: str) -> tuple:
+    """What changes when files are added to, replaced in or removed from a table."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(jpath)
+    return path, size.getLength(), size.getFileCount(), fs.getFileStatus(jpath).getModificationTime()
 
-    Any appended, replaced or removed input file changes the fingerprint.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for path in paths:
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(conf)
-        if not fs.exists(jpath):
-            found.append((path, -1, -1))
-            continue
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            status = files.next()
-            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(found))
-
-
-def build_gold(
-    spark: SparkSession,
-    folder: str,
-    run_time=DEFAULT_RUN_TIME,
-    lake: Lake | None = None,
-    reuse: bool = True,
-) -> Gold:
+
+def build_gold(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME, reuse: bool = True) -> Gold:
     """Silver and gold tables over the existing bronze table plus the topic.
 
-    Reports over the same input snapshot share one build: with ``reuse``,
-    a build of this session whose input files are unchanged (same paths,
-    sizes and modification times) and whose tables still exist is returned
-    instead of cleaning the inputs again.
+    Reports over the same input snapshot share one build: with ``reuse``, a
+    build of this session whose inputs are unchanged and whose last table is
+    still there is returned instead of cleaning the inputs again.
     """
-    if lake is not None or not reuse:
-        return build_from_bronze(spark, bronze_rows(spark, folder, run_time), lake)
-    inputs = [table_path(folder, name) for name in ("order_messages", "bronze_lines")]
-    key = (spark.sparkContext.applicationId, shared_root(spark), folder, str(run_time), input_fingerprint(spark, inputs))
+    if not reuse:
+        return build_from_bronze(spark, bronze_rows(spark, folder, run_time))
+    inputs = [input_snapshot(spark, table_path(folder, name)) for name in ("order_messages", "bronze_lines")]
+    key = (spark.sparkContext.applicationId, shared_root(spark), str(run_time), *inputs)
     gold = _built.get(key)
-    if gold is None or not gold.lake.exists("silver", "silver_clean") or not gold.lake.exists("gold", "dim_product"):
-        gold = build_from_bronze(spark, bronze_rows(spark, folder, run_time))
-        _built[key] = gold
+    if gold is None or not gold.lake.is_complete("gold", "fact_rejects"):
+        gold = _built[key] = build_from_bronze(spark, bronze_rows(spark, folder, run_time))
     return gold

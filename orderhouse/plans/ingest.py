@@ -12,65 +12,60 @@ from orderhouse.plans.inputs import (
     BRONZE_LOADER_GROUP,
     DEFAULT_RUN_TIME,
     ORDER_TOPIC,
-    backfill_rows,
     consumer_offsets,
     ingested_records,
     run_time_column,
     topic_records,
 )
+from orderhouse.sources.csv import read_order_csv
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.topic import MessageFolder, publish_messages, to_messages
 
 log = logging.getLogger(__name__)
 
 
-def ingest_topic_stream(
-    stream: DataFrame,
-    lake: Lake,
-    run_time=DEFAULT_RUN_TIME,
-    table: str = "order_lines",
-    parse_partitions: int | None = None,
-):
+def ingest_topic_stream(stream: DataFrame, lake: Lake, run_time=DEFAULT_RUN_TIME, table: str = "order_lines"):
     """Stream topic records into the bronze table and stop when caught up.
 
     The table's checkpoint records the files (or offsets) already read, so a
     rerun appends only new records and a rerun without any appends nothing.
-    ``parse_partitions`` spreads each micro-batch over that many tasks before
-    parsing, for sources with fewer splits than cores (with Kafka, prefer the
-    source's ``minPartitions``).
     """
-    if parse_partitions:
-        stream = stream.repartition(parse_partitions)
-    bronze = decode_records(stream, run_time_column(run_time))
-    return lake.append_stream(bronze, "bronze", table)
+    return lake.append_stream(decode_records(stream, run_time_column(run_time)), "bronze", table)
 
 
 def bronze_ingest(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME, lake: Lake | None = None) -> DataFrame:
     """Every topic record of the folder, as bronze text rows stamped ``run_time``."""
     lake = lake or Lake.for_run(spark, "bronze")
-    topic = MessageFolder.for_table(spark, folder, "order_messages")
-    ingest_topic_stream(topic.read_stream(), lake, run_time, parse_partitions=spark.sparkContext.defaultParallelism)
+    ingest_topic_stream(MessageFolder.for_table(spark, folder, "order_messages").read_stream(), lake, run_time)
     return lake.read("bronze", "order_lines")
 
 
 def new_records(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """Records at or past their partition's committed position (all of a never-committed partition)."""
     positions = t.committed_positions(offsets, BRONZE_LOADER_GROUP, ORDER_TOPIC)
-    return t.with_positions(records.where(F.col("topic") == ORDER_TOPIC), positions).where("pending")
+    return t.pending_records(records.where(F.col("topic") == ORDER_TOPIC), positions)
 
 
-def resume_bronze(
-    records: DataFrame, offsets: DataFrame, lake: Lake, run_time=DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Ingest records past the stored position, append them, then store the new position.
+def resume_bronze(records: DataFrame, offsets: DataFrame, lake: Lake, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Append the records past the stored positions to the bronze table.
 
-    Returns the rows appended by this run (with partition and offset).
+    ``offsets`` are the positions from before the lake's first run; later
+    runs go on from those that the lake has stored.  A run's rows go to their
+    own partition of the table, named by the run's number, and the positions
+    are stored behind them.  A run that stopped in between is done again
+    under the same number and replaces what it had written, so no record
+    comes twice.  Returns the rows of this run, none if nothing is new.
     """
-    fresh = new_records(records, offsets)
-    rows = decode_records(fresh, run_time_column(run_time), keep=("partition", "offset"))
-    written = lake.write(rows, "bronze", "order_lines_resumed", mode="append")
+    stored = lake.read("bronze", "positions") if lake.is_complete("bronze", "positions") else None
+    if stored is not None:
+        offsets = offsets.unionByName(stored.drop("run"))
+    run = 1 if stored is None else stored.agg(F.max("run")).first()[0] + 1
+    rows = decode_records(new_records(records, offsets), run_time_column(run_time), keep=("partition", "offset"))
+    if rows.isEmpty():
+        return rows
+    written = lake.write(rows, "bronze", f"order_lines/run={run}")
     positions = t.next_positions(written, BRONZE_LOADER_GROUP, ORDER_TOPIC, run_time_column(run_time))
-    lake.write(positions, "bronze", "_consumer_offsets", mode="append")
+    lake.write(positions.select("*", F.lit(run).alias("run")), "bronze", "positions", mode="append")
     return written
 
 
@@ -89,26 +84,26 @@ def bronze_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return kept
 
 
-def csv_to_topic(spark: SparkSession, folder: str, topic: str = ORDER_TOPIC) -> DataFrame:
-    """Publish every CSV export row, as it is, as one unkeyed JSON message.
+def publish_csv(spark: SparkSession, path: str, lake: Lake, topic: str = ORDER_TOPIC) -> DataFrame:
+    """Publish every row of the CSV export under ``path``, as it is, as one unkeyed JSON message.
 
-    Offline the topic is a message folder in a run-scoped lake; the messages
-    are read back from it.
+    Offline the topic is a message folder in ``lake``; its records are returned.
     """
-    lake = Lake.for_run(spark, "publish")
     target = MessageFolder(spark, lake.path("topic", topic))
-    publish_messages(to_messages(backfill_rows(spark, folder)), topic, folder=target)
-    published = target.read()
-    return published.select("key", "value", F.col("value").cast("string").alias("value_text"))
+    publish_messages(to_messages(read_order_csv(spark, path)), topic, folder=target)
+    return target.read()
+
 
+def publish_checked_csv(spark: SparkSession, path: str, lake: Lake, topic: str = ORDER_TOPIC) -> DataFrame:
+    """Publish the usable rows of the CSV export under ``path``; returns the topic's records.
 
-def publish_checked_csv(spark: SparkSession, rows: DataFrame, lake: Lake, topic: str = ORDER_TOPIC) -> DataFrame:
-    """Validate CSV export rows, quarantine the bad ones and publish the rest."""
-    checked = csv_quarantine(rows)
+    Header lines and rows without usable ids go to the table
+    ``csv_quarantine`` with their reason.
+    """
+    checked = csv_quarantine(read_order_csv(spark, path))
     lake.write(checked.where(F.col("reason").isNotNull()), "bronze", "csv_quarantine")
-    passing = checked.where(F.col("reason").isNull()).drop("reason")
     target = MessageFolder(spark, lake.path("topic", topic))
-    publish_messages(to_messages(passing), topic, folder=target)
+    publish_messages(to_messages(checked.where(F.col("reason").isNull())), topic, folder=target)
     return target.read()
 
 
@@ -154,3 +149,8 @@ def ingest_latency_percentiles(spark: SparkSession, folder: str, accuracy: int =
 def heavy_hitter_skus(spark: SparkSession, folder: str, share: float = 0.02) -> DataFrame:
     """Product ids on at least ``share`` of the topic records, with their record counts."""
     return t.heavy_hitters(ingested_records(spark, folder).select("sku"), "sku", share)
+
+
+def line_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines re-sent with another quantity or total, and the change in revenue."""
+    return t.line_corrections(topic_records(spark, folder))

@@ -1,38 +1,29 @@
 """One refresh of the whole lakehouse: topic → bronze → silver → gold → warehouse.
 
-Resumable layer by layer:
-
-* New topic records are those past the stored positions.  They are written
-  to bronze partition ``_run=R``, where R is the next run number derived
-  from the stored positions, with overwrite: a retry after a failure
-  rewrites the same partition instead of duplicating rows.  The positions
-  are committed after the bronze write.
-* Every downstream layer records in ``_progress`` the last bronze run it
-  has absorbed and is rebuilt only when bronze is ahead of it, so a stop
-  between layers is finished by the next run and a run with no new records
-  writes nothing.
-* Silver is maintained incrementally.  A line's silver row is the
-  smallest of all its bronze copies, and ``min`` is associative, so the
-  new winner is the smallest of the stored winner and the new copies.
-  Winners are stored partitioned by a hash bucket of the line key; a run
-  reads and rewrites (dynamic partition overwrite) only the buckets its
-  new records touch, and derives silver, fact and rejects for just those
-  buckets.  Re-applying a run is harmless because ``min`` is idempotent.
-* The catalogue and the dimensions append only keys they do not have
-  yet; the warehouse appends only unloaded keys.
+Each refresh that finds new topic records is a numbered run.  It writes the
+records to their own part of the bronze table and then works on the *blocks* of
+line ids that they fall into.  Line ids rise with time, so new records touch the
+newest blocks and the few old ones that corrections belong to, and the cost of a
+run follows its new records and not the history.
+
+Files are only ever added.  A stage writes its tables under the run's number and
+then commits the run in one small write that lists the blocks it replaced.
+Readers take each block from its latest committed run.  So a stopped stage
+leaves nothing that anyone reads and is done again by the next refresh, and a
+block whose last reject has been corrected is simply empty in its newest run.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderhouse.functions import cast_whole_number
 from orderhouse.operators import gold as g
 from orderhouse.operators import silver as s
 from orderhouse.operators import topic_stats as t
 from orderhouse.operators.bronze import decode_records
-from orderhouse.plans.gold import product_join_is_small
 from orderhouse.plans.inputs import (
     BRONZE_LOADER_GROUP,
     DEFAULT_RUN_TIME,
@@ -43,23 +34,30 @@ from orderhouse.plans.inputs import (
     topic_records,
 )
 from orderhouse.plans.warehouse import embedded_warehouse, load_tables
-from orderhouse.schemas import BRONZE_SCHEMA, ORDER_ITEM_COLUMNS
+from orderhouse.schemas import BRONZE_SCHEMA, FACT_COLUMNS, ORDER_ITEM_COLUMNS
 from orderhouse.sources.jdbc import Warehouse
 from orderhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("silver", "catalog", "dimensions", "fact", "warehouse")
-BUCKET = "key_bucket"
-LINE_KEY = ["order_id", "line_id"]
+STAGES = ("silver", "gold", "warehouse")
+BLOCK = "line_block"
+COMMIT = "stage string, run int, line_block bigint"
 
 
-def key_bucket(buckets: int):
-    """Hash bucket of the raw line key text."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in LINE_KEY]), F.lit(buckets)).cast("int")
+def line_block(block_lines: int) -> Column:
+    """The block of a raw line id; lines without a numeric id share block -1."""
+    return F.coalesce(F.floor(cast_whole_number(F.col("line_id"), "bigint") / block_lines), F.lit(-1)).cast("bigint")
 
 
 class LakehouseRefresh:
+    """A lakehouse in ``lake`` that follows the topic ``records``.
+
+    ``initial_offsets`` and ``seed_bronze`` are the positions and the bronze
+    rows that an earlier loader has left.  ``block_lines`` is fixed for the
+    lake's life; choose it so that a block's rows make files of good size.
+    """
+
     def __init__(
         self,
         lake: Lake,
@@ -68,7 +66,7 @@ class LakehouseRefresh:
         seed_bronze: DataFrame,
         warehouse: Warehouse,
         run_time=DEFAULT_RUN_TIME,
-        buckets: int = 16,
+        block_lines: int = 1_000_000,
     ):
         self.lake = lake
         self.spark = lake.spark
@@ -77,211 +75,147 @@ class LakehouseRefresh:
         self.seed_bronze = seed_bronze
         self.warehouse = warehouse
         self.run_time = run_time
-        self.buckets = self._stored_buckets(buckets)
-        self._done = None
-        self._touched_by_run = {}
-
-    # -- bookkeeping -----------------------------------------------------
-    def _stored_buckets(self, requested: int) -> int:
-        """The lake's key bucket count, fixed by its first run.
-
-        Choose it so that one bucket of line winners is around 1 GB; a lake
-        keeps its count for life, since winners are found by bucket.
-        """
-        if self.lake.exists("meta", "_settings"):
-            stored = self.lake.read("meta", "_settings").where(F.col("name") == "buckets").first()
-            if stored is not None:
-                if int(stored["value"]) != requested:
-                    log.warning("lake uses %s key buckets; ignoring %d", stored["value"], requested)
-                return int(stored["value"])
-        row = self.spark.createDataFrame([("buckets", str(requested))], "name string, value string")
-        self.lake.write(row, "meta", "_settings", mode="append")
-        return requested
-
-    def _positions(self) -> DataFrame:
-        if self.lake.exists("bronze", "_positions"):
-            return self.lake.read("bronze", "_positions")
-        return self.initial_offsets.select("*", F.lit(0).alias("run"))
-
-    def _bronze_run(self) -> int:
-        if not self.lake.exists("bronze", "_positions"):
-            return 0
-        return self.lake.read("bronze", "_positions").agg(F.max("run")).first()[0] or 0
-
-    def _progress(self, layer: str) -> int:
-        """Last bronze run ``layer`` has absorbed (-1 for none).
-
-        The stored progress is read once per refresh (one row per layer)
-        and kept current by ``_mark``.
-        """
-        if self._done is None:
-            self._done = {}
-            if self.lake.exists("meta", "_progress"):
-                stored = self.lake.read("meta", "_progress").groupBy("layer").agg(F.max("run").alias("run"))
-                self._done = {r["layer"]: r["run"] for r in stored.collect()}
-        return self._done.get(layer, -1)
-
-    def _mark(self, layer: str, run: int) -> None:
-        row = self.spark.createDataFrame([(layer, run)], "layer string, run int")
-        self.lake.write(row, "meta", "_progress", mode="append")
-        self._done[layer] = run
-
-    def _touched(self, after_run: int) -> list:
-        """Key buckets holding bronze rows newer than ``after_run`` (at most ``buckets`` values)."""
-        if after_run not in self._touched_by_run:
-            rows = self.bronze(after_run).select(BUCKET).distinct().collect()
-            self._touched_by_run[after_run] = sorted(r[0] for r in rows)
-        return self._touched_by_run[after_run]
-
-    # -- layers ----------------------------------------------------------
-    def ingest(self) -> int:
-        """Append new topic records to bronze; returns the latest bronze run."""
-        if not self.lake.exists("bronze", "order_lines"):
-            self.seed_bronze.write.format(self.lake.fmt).mode("overwrite").save(
-                self.lake.path("bronze", "order_lines") + "/_run=0"
-            )
-        run = self._bronze_run() + 1
-        positions = t.committed_positions(self._positions(), BRONZE_LOADER_GROUP, ORDER_TOPIC)
-        fresh = t.with_positions(self.records.where(F.col("topic") == ORDER_TOPIC), positions).where("pending")
-        rows = self.lake.write(
-            decode_records(fresh, run_time_column(self.run_time), keep=("partition", "offset")),
-            "bronze",
-            f"_incoming_{run}",
-        )
-        if rows.isEmpty():
-            return run - 1
-        rows.drop("partition", "offset").write.format(self.lake.fmt).mode("overwrite").save(
-            self.lake.path("bronze", "order_lines") + f"/_run={run}"
-        )
-        commits = t.next_positions(rows, BRONZE_LOADER_GROUP, ORDER_TOPIC, run_time_column(self.run_time))
-        carried = positions.join(commits.select("partition"), "partition", "left_anti").select(
-            F.lit(BRONZE_LOADER_GROUP).alias("group_id"),
-            F.lit(ORDER_TOPIC).alias("topic"),
-            "partition",
-            "committed_offset",
-            run_time_column(self.run_time).alias("committed_at"),
+        self.block_lines = block_lines
+        self.schemas = self._table_schemas()
+
+    def _table_schemas(self) -> dict:
+        """The schema of every table by run, so that one without rows can be read as well."""
+        lines = self.spark.createDataFrame([], BRONZE_SCHEMA).select("*", F.lit(0).cast("bigint").alias(BLOCK))
+        cleaned = s.type_lines(lines, keep=(BLOCK,))
+        catalog = s.product_catalog(cleaned)
+        tables = {
+            "order_lines": lines.drop(BLOCK),
+            "line_winners": lines,
+            "silver_clean": cleaned,
+            "product_catalog": catalog,
+            "dim_date": g.dim_date(cleaned),
+            "dim_time": g.dim_time(cleaned),
+            "dim_product": g.dim_product(catalog),
+            "fact_order_item": g.fact_order_item(cleaned, keep=(BLOCK,)),
+            "fact_rejects": g.fact_rejects(cleaned, keep=(BLOCK,)),
+        }
+        return {name: StructType([*table.schema.fields, StructField("run", IntegerType())]) for name, table in tables.items()}
+
+    def _read(self, layer: str, table: str) -> DataFrame:
+        return self.lake.read(layer, table, self.schemas[table])
+
+    # -- commits ---------------------------------------------------------
+    def _commits(self, stage: str) -> DataFrame:
+        """The committed runs of a stage with the blocks that each has replaced."""
+        if not self.lake.is_complete("meta", "commits"):
+            return self.spark.createDataFrame([], COMMIT)
+        return self.lake.read("meta", "commits").where(F.col("stage") == stage)
+
+    def done(self, stage: str) -> int:
+        """Last run that a stage has committed, -1 for none."""
+        last = self._commits(stage).agg(F.max("run")).first()[0]
+        return -1 if last is None else last
+
+    def _commit(self, stage: str, run: int, blocks: DataFrame) -> None:
+        rows = blocks.select(F.lit(stage).alias("stage"), F.lit(run).alias("run"), BLOCK)
+        self.lake.write(rows.coalesce(1), "meta", "commits", mode="append")
+        log.info("%s has absorbed bronze run %d", stage, run)
+
+    def _write(self, df: DataFrame, layer: str, table: str, run: int) -> None:
+        """Write a table's blocks under the run's number, in place of what a stopped attempt has left."""
+        df.hint("rebalance", BLOCK).write.format(self.lake.fmt).mode("overwrite").partitionBy(BLOCK).save(
+            self.lake.path(layer, f"{table}/run={run}")
         )
-        self.lake.write(
-            commits.unionByName(carried).select("*", F.lit(run).alias("run")), "bronze", "_positions", mode="append"
-        )
-        return run
 
-    def bronze(self, after_run: int = -1) -> DataFrame:
-        """Bronze rows of runs after ``after_run``, with their key bucket."""
-        rows = self.lake.read("bronze", "order_lines").where(F.col("_run") > after_run)
-        return rows.select(*BRONZE_SCHEMA.fieldNames(), key_bucket(self.buckets).alias(BUCKET))
-
-
-    def _overwrite_buckets(self, df: DataFrame, layer: str, table: str) -> None:
-        """Replace only the key buckets present in ``df``.
-
-        The rebalance hint clusters rows by bucket and lets AQE split large
-        buckets and merge small ones, so each bucket gets a few well-sized
-        files instead of one file per task and bucket.
-        """
-        (
-            df.hint("rebalance", BUCKET)
-            .write.format(self.lake.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .save(self.lake.path(layer, table))
-        )
+    def current(self, stage: str, layer: str, table: str) -> DataFrame:
+        """A table's rows, each block from its latest committed run."""
+        latest = self._commits(stage).groupBy(BLOCK).agg(F.max("run").alias("run"))
+        return self._read(layer, table).join(latest, ["run", BLOCK], "left_semi").drop("run")
 
-    def _read_buckets(self, layer: str, table: str, touched: list) -> DataFrame:
-        return self.lake.read(layer, table).where(F.col(BUCKET).isin(touched))
+    # -- bronze ----------------------------------------------------------
+    def ingest(self) -> int:
+        """Append new topic records to bronze; returns the latest run, 0 for the rows that were there before."""
+        if not self.lake.is_complete("bronze", "order_lines/run=0"):
+            self.lake.write(self.seed_bronze, "bronze", "order_lines/run=0")
+        stored = self.lake.read("bronze", "positions") if self.lake.is_complete("bronze", "positions") else None
+        offsets = self.initial_offsets if stored is None else self.initial_offsets.unionByName(stored.drop("run"))
+        latest = 0 if stored is None else stored.agg(F.max("run")).first()[0]
+        positions = t.committed_positions(offsets, BRONZE_LOADER_GROUP, ORDER_TOPIC)
+        fresh = t.pending_records(self.records.where(F.col("topic") == ORDER_TOPIC), positions)
+        if fresh.isEmpty():
+            return latest
+        run = latest + 1
+        rows = decode_records(fresh, run_time_column(self.run_time), keep=("partition", "offset"))
+        written = self.lake.write(rows, "bronze", f"order_lines/run={run}")
+        commit = t.next_positions(written, BRONZE_LOADER_GROUP, ORDER_TOPIC, run_time_column(self.run_time))
+        self.lake.write(commit.select("*", F.lit(run).alias("run")), "bronze", "positions", mode="append")
+        return run
 
-    def _append_new_keys(self, df: DataFrame, layer: str, table: str, keys) -> None:
+    def bronze(self, after_run: int, upto_run: int) -> DataFrame:
+        """Bronze rows of the runs behind ``after_run``, with their block."""
+        rows = self._read("bronze", "order_lines").where((F.col("run") > after_run) & (F.col("run") <= upto_run))
+        return rows.select(*BRONZE_SCHEMA.fieldNames(), line_block(self.block_lines).alias(BLOCK))
+
+    # -- stages ----------------------------------------------------------
+    def _silver(self, run: int) -> None:
+        """Clean the touched blocks: the smallest copy of each line among the stored and the new ones."""
+        done = self.done("silver")
+        copies = self.bronze(done, run)
+        blocks = self.lake.write(copies.select(BLOCK).distinct(), "meta", f"touched/silver-{run}")
+        copies = copies.where(F.col("order_id").isNotNull())
+        if done >= 0:
+            stored = self.current("silver", "silver", "line_winners").join(blocks, BLOCK, "left_semi")
+            copies = copies.unionByName(stored.select(*copies.columns))
+        self._write(s.dedup_lines(copies, ["order_id", "line_id", BLOCK]), "silver", "line_winners", run)
+        winners = self._read("silver", "line_winners").where(F.col("run") == run)
+        self._write(s.type_lines(winners, keep=(BLOCK,)).where(F.col("order_id").isNotNull()), "silver", "silver_clean", run)
+        cleaned = self._read("silver", "silver_clean").where(F.col("run") == run)
+        self._write(cleaned.select(*ORDER_ITEM_COLUMNS, BLOCK), "silver", "order_items", run)
+        self._write(cleaned.select("line_id", "order_date", "order_time", BLOCK), "silver", "order_timestamps", run)
+        self._append_new(s.product_catalog(cleaned), "silver", "product_catalog", "sku", run)
+        self._commit("silver", run, blocks)
+
+    def _gold(self, run: int) -> None:
+        """Dimensions first, then the fact and the rejects of the blocks that silver has replaced."""
+        blocks = self._commits("silver").where(F.col("run") > self.done("gold")).select(BLOCK).distinct()
+        cleaned = self.current("silver", "silver", "silver_clean").join(blocks, BLOCK, "left_semi")
+        self._append_new(g.dim_date(cleaned), "gold", "dim_date", "date_id", run)
+        self._append_new(g.dim_time(cleaned), "gold", "dim_time", "time_id", run)
+        self._append_new(g.dim_product(self.appended("silver", "product_catalog", run)), "gold", "dim_product", "sku", run)
+        self._write(g.fact_order_item(cleaned, keep=(BLOCK,)), "gold", "fact_order_item", run)
+        self._write(g.fact_rejects(cleaned, keep=(BLOCK,)), "gold", "fact_rejects", run)
+        self._commit("gold", run, blocks)
+
+    def _warehouse(self, run: int) -> None:
+        """Only lines in blocks that gold has replaced since the last load can be missing."""
+        blocks = self._commits("gold").where(F.col("run") > self.done("warehouse")).select(BLOCK).distinct()
+        frames = {table: self.appended("gold", table, run) for table in ("dim_date", "dim_time", "dim_product")}
+        frames["fact_order_item"] = self.current("gold", "gold", "fact_order_item").join(blocks, BLOCK, "left_semi").drop(BLOCK)
+        silver = self.current("silver", "silver", "silver_clean").join(blocks, BLOCK, "left_semi")
+        load_tables(frames, silver, self.lake, self.warehouse)
+        self._commit("warehouse", run, blocks)
+
+    def appended(self, layer: str, table: str, upto_run: int) -> DataFrame:
+        """Rows that a table of unchanging rows has gained up to a run."""
+        return self._read(layer, table).where(F.col("run") <= upto_run).drop("run")
+
+    def _append_new(self, df: DataFrame, layer: str, table: str, key: str, run: int) -> None:
+        """Add the rows whose key no earlier run has written."""
         if self.lake.exists(layer, table):
-            df = df.join(self.lake.read(layer, table).select(*keys), list(keys), "left_anti")
-        staged = self.lake.write(df, layer, f"_{table}_staged")
-        staged.write.format(self.lake.fmt).mode("append").save(self.lake.path(layer, table))
-
-    def _merge_winners(self, done: int, touched: list) -> None:
-        """New winner per line key = smallest of the stored winner and the new copies."""
-        new_rows = self.bronze(done).where(F.col("order_id").isNotNull())
-        if self.lake.exists("silver", "line_winners"):
-            new_rows = new_rows.unionByName(self._read_buckets("silver", "line_winners", touched))
-        winners = s.dedup_lines(new_rows, LINE_KEY + [BUCKET])
-        staged = self.lake.write(winners, "silver", "_line_winners_staged")
-        self._overwrite_buckets(staged, "silver", "line_winners")
-
-    def silver(self) -> DataFrame:
-        return self.lake.read("silver", "silver_clean").drop(BUCKET)
-
-    def _write_silver(self, touched: list) -> None:
-        """Typed silver, items and timestamps of the touched buckets."""
-        winners = self._read_buckets("silver", "line_winners", touched)
-        cleaned = s.type_lines(winners, keep=(BUCKET,)).where(F.col("order_id").isNotNull())
-        staged = self.lake.write(cleaned, "silver", "_silver_clean_staged")
-        self._overwrite_buckets(staged, "silver", "silver_clean")
-        self._overwrite_buckets(staged.select(*ORDER_ITEM_COLUMNS, BUCKET), "silver", "order_items")
-        self._overwrite_buckets(staged.select("line_id", "order_date", "order_time", BUCKET), "silver", "order_timestamps")
-
-    def _write_fact(self, touched: list) -> None:
-        part = self._read_buckets("silver", "silver_clean", touched)
-        self._overwrite_buckets(g.fact_order_item(part, keep=(BUCKET,)), "gold", "fact_order_item")
-        self._overwrite_buckets(g.fact_rejects(part, keep=(BUCKET,)), "gold", "fact_rejects")
-
-    def _unloaded_fact(self, done: int) -> DataFrame:
-        """Fact rows whose line key has a bronze copy newer than run ``done``.
-
-        Only these can be missing from the warehouse: a line with no newer
-        copy was present at the last load and kept its winner.  Restricting
-        the candidates keeps their line-id range recent, so the warehouse's
-        key read covers recent keys only.
-        """
-        part = self._read_buckets("gold", "fact_order_item", self._touched(done)).drop(BUCKET)
-        new_keys = self.bronze(done).select(
-            cast_whole_number(F.col("order_id"), "bigint").alias("order_id"),
-            cast_whole_number(F.col("line_id"), "bigint").alias("line_id"),
-        ).where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
-        return part.join(new_keys.distinct(), LINE_KEY, "left_semi")
+            earlier = self._read(layer, table).where(F.col("run") < run)
+            df = df.join(earlier.select(key), key, "left_anti").select(*df.columns)
+        self.lake.write(df, layer, f"{table}/run={run}")
 
     def run(self) -> dict:
-        """Carry new records through every layer; returns which layers were written."""
-        self._done = None
-        self._touched_by_run = {}
+        """Carry new records through every layer; returns the stages that had to write."""
         latest = self.ingest()
         written = {}
-        done = self._progress("silver")
-        if done < latest:
-            touched = self._touched(done)
-            self._merge_winners(done, touched)
-            self._write_silver(touched)
-            self._mark("silver", latest)
-            written["silver"] = True
-        silver = self.silver()
-        if self._progress("catalog") < latest:
-            self._append_new_keys(s.product_catalog(silver), "silver", "product_catalog", ["sku"])
-            self._mark("catalog", latest)
-            written["catalog"] = True
-        if self._progress("dimensions") < latest:
-            self._append_new_keys(g.dim_date(silver), "gold", "dim_date", ["date_id"])
-            self._append_new_keys(g.dim_time(silver), "gold", "dim_time", ["time_id"])
-            catalog = self.lake.read("silver", "product_catalog")
-            self._append_new_keys(g.dim_product(catalog), "gold", "dim_product", ["sku"])
-            self._mark("dimensions", latest)
-            written["dimensions"] = True
-        done = self._progress("fact")
-        if done < latest:
-            self._write_fact(self._touched(done))
-            self._mark("fact", latest)
-            written["fact"] = True
-        done = self._progress("warehouse")
-        if done < latest:
-            # Only fact buckets touched since the last load can hold unloaded lines.
-            frames = {table: self.lake.read("gold", table) for table in ("dim_date", "dim_time", "dim_product")}
-            frames["fact_order_item"] = self._unloaded_fact(done)
-            small = product_join_is_small(frames["dim_product"])
-            load_tables(frames, silver, self.lake, self.warehouse, small)
-            self._mark("warehouse", latest)
-            written["warehouse"] = True
-        log.info("refresh up to bronze run %d wrote %s", latest, sorted(written))
+        for stage, write in zip(STAGES, (self._silver, self._gold, self._warehouse)):
+            if self.done(stage) < latest:
+                write(latest)
+                written[stage] = latest
         return written
 
     def fact(self) -> DataFrame:
-        return self.lake.read("gold", "fact_order_item").drop(BUCKET)
+        return self.current("gold", "gold", "fact_order_item").select(*FACT_COLUMNS)
+
+    def rejects(self) -> DataFrame:
+        return self.current("gold", "gold", "fact_rejects").drop(BLOCK)
 
 
 def lakehouse_refresh(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:

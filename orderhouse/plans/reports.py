@@ -1,10 +1,8 @@
 """Dashboard reports over the star schema, each a job of ``(spark, folder)``.
 
-Every report cleans the folder's bronze rows and topic records into a
-run-scoped silver table, builds the fact with its keys and joins product
-attributes (a broadcast when the product dimension is measured small).
-Date and minute attributes are computed from the keys, exactly as the
-dimensions store them.
+Every report reads the stored fact.  Date and minute attributes are computed
+from the keys, exactly as the dimensions store them; only reports that show
+products join the product dimension.
 """
 
 from datetime import date
@@ -15,6 +13,11 @@ from pyspark.sql import functions as F
 from orderhouse.functions import week_start
 from orderhouse.operators import measures as m
 from orderhouse.plans.gold import build_gold
+from orderhouse.sources.tables import read_table
+
+
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    return build_gold(spark, folder).sales()
 
 
 def _star(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,10 +39,10 @@ TIME_GRAINS = {
 
 def revenue_by_time(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """Revenue, orders and lines per period of ``grain`` (one of ``TIME_GRAINS``)."""
-    star = _star(spark, folder)
+    sales = _sales(spark, folder)
     if grain == "week":
-        star = star.withColumn("week_start", week_start(F.col("order_date")))
-    return m.sales_by(star, TIME_GRAINS[grain])
+        sales = sales.withColumn("week_start", week_start(F.col("order_date")))
+    return m.sales_by(sales, TIME_GRAINS[grain])
 
 
 def revenue_by_attribute(spark: SparkSession, folder: str, attribute: str = "category") -> DataFrame:
@@ -122,18 +125,18 @@ def top_categories(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def order_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct orders and lines in the fact."""
-    return _star(spark, folder).agg(m.orders(), m.lines())
+    return _sales(spark, folder).agg(m.orders(), m.lines())
 
 
 def avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue, distinct orders and revenue per order."""
-    totals = _star(spark, folder).agg(m.revenue(), m.orders())
+    totals = _sales(spark, folder).agg(m.revenue(), m.orders())
     return totals.select("revenue", "orders", m.per_order_value(F.col("revenue"), F.col("orders")).alias("avg_order_value"))
 
 
 def peak_hours(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` hours of the day with the most orders."""
-    per_hour = m.sales_by(_star(spark, folder), "hour", ("orders", "revenue"))
+    per_hour = m.sales_by(_sales(spark, folder), "hour", ("orders", "revenue"))
     return m.top_k(per_hour, k, [F.col("orders").desc_nulls_last(), F.col("hour").asc()])
 
 
@@ -157,8 +160,8 @@ def slice_sales(
 
 def kpi_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row of headline figures and the period covered."""
-    star = _star(spark, folder)
-    totals = star.agg(
+    sales = _sales(spark, folder)
+    totals = sales.agg(
         *m.measure_columns(("revenue", "orders", "lines", "quantity")),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
@@ -182,13 +185,13 @@ def daily_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per (weekday, hour) cell."""
-    return m.sales_by(_star(spark, folder), ["weekday_num", "hour"], ("orders", "revenue"))
+    return m.sales_by(_sales(spark, folder), ["weekday_num", "hour"], ("orders", "revenue"))
 
 
 def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and their revenue per number of lines in the order."""
     per_order = (
-        _star(spark, folder)
+        _sales(spark, folder)
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("lines_per_order"), m.revenue())
@@ -198,11 +201,6 @@ def order_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Largest (product key, ingredient) table broadcast to every task: two
-# narrow columns, a few tens of MB at most.
-BROADCAST_RECIPE_ROWS = 1_000_000
-
-
 def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold and lines per order day and ingredient, to plan stock.
 
@@ -212,21 +210,51 @@ def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
     product), so the fan-out to ingredients is per product, not per line.
     """
     gold = build_gold(spark, folder)
-    per_product = gold.fact.groupBy("order_date", "product_sk").agg(
+    per_product = gold.lines.groupBy("order_date", "sku").agg(
         F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")
     )
     items = F.array_distinct(
         F.filter(F.transform(F.split(F.col("ingredients"), ","), lambda x: F.lower(F.trim(x))), lambda x: x != "")
     )
+    # The explode multiplies products by their ingredients; once written, the
+    # planner knows the result's size and not just the catalogue's.
     recipes = gold.lake.write_new(
-        gold.dim_product.select("product_sk", F.explode(items).alias("ingredient")), "gold", "recipes"
+        gold.dim_product.select("sku", F.explode(items).alias("ingredient")), "gold", "recipes"
     )
-    # The explode multiplies products by their ingredients, so the
-    # broadcast is decided on the written recipe rows, not on the products.
-    if recipes.count() <= BROADCAST_RECIPE_ROWS:
-        recipes = F.broadcast(recipes)
     return (
-        per_product.join(recipes, "product_sk")
+        per_product.join(recipes, "sku")
         .groupBy("order_date", "ingredient")
         .agg(F.sum("units").cast("bigint").alias("quantity"), F.sum("lines").cast("bigint").alias("lines"))
     )
+
+
+def _with_channels(lines: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines with how their order came in; NULL for orders that the front ends don't know."""
+    return lines.join(read_table(spark, folder, "order_channels"), "order_id", "left")
+
+
+def order_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and lines per order channel and source, texts as recorded."""
+    return m.sales_by(_with_channels(build_gold(spark, folder).lines, spark, folder), ["order_channel", "order_source"])
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's measures for every setting of its day, category and source slicers.
+
+    A slicer is set to one value or open; ``all_...`` is true where it is
+    open.  The result is a gold table, so the dashboard reads one row for a
+    setting instead of the fact.
+    """
+    gold = build_gold(spark, folder)
+    slicers = {"order_date": "all_dates", "category": "all_categories", "order_source": "all_sources"}
+    cube = (
+        _with_channels(gold.star(), spark, folder)
+        .cube(*slicers)
+        .agg(
+            *[(F.grouping(column) == 1).alias(flag) for column, flag in slicers.items()],
+            *m.measure_columns(("revenue", "orders", "lines", "quantity")),
+        )
+        .where("lines > 0")
+    )
+    average = m.per_order_value(F.col("revenue"), F.col("orders")).alias("avg_order_value")
+    return gold.lake.write_new(cube.select("*", average), "gold", "dashboard_cube")

@@ -19,6 +19,7 @@ from orderhouse.plans.inputs import (
     run_time_column,
 )
 from orderhouse.schemas import WIRE_FIELDS
+from orderhouse.sources.lake import Lake
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +29,14 @@ def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The eight line-item columns of every cleaned line."""
-    return s.order_items(build_gold(spark, folder).silver)
+    gold = build_gold(spark, folder)
+    return gold.lake.write_new(s.order_items(gold.silver), "silver", "order_items")
 
 
 def silver_order_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Line id, order day and raw time text of every cleaned line."""
-    return s.order_timestamps(build_gold(spark, folder).silver)
+    gold = build_gold(spark, folder)
+    return gold.lake.write_new(s.order_timestamps(gold.silver), "silver", "order_timestamps")
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,14 +84,15 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose non-NULL key is missing from its dimension."""
     gold = build_gold(spark, folder)
-    return q.check_foreign_key(gold.fact, gold.dim_date, gold.dim_time, gold.dim_product, gold.product_broadcast)
+    return q.check_foreign_key(gold.fact, gold.dim_date, gold.dim_time, gold.dim_product)
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Columns, order, types and nullability of the four warehouse tables.
 
-    The gold tables are conformed to this layout before every load; the
-    result is checked against the layout the conformed frames really have.
+    The gold tables are conformed to this layout before every load.  The
+    columns and types returned are those that the conformed tables really
+    have; that a column may be null is a rule of the warehouse.
     """
     gold = build_gold(spark, folder)
     frames = {
@@ -97,12 +101,7 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
         "dim_product": gold.dim_product,
         "fact_order_item": gold.fact,
     }
-    for table, frame in frames.items():
-        conformed = q.conform(frame, table)
-        declared = [name for name, _, _ in q.WAREHOUSE_TABLES[table]]
-        if conformed.columns != declared:
-            raise ValueError(f"{table} does not conform: {conformed.columns}")
-    return q.warehouse_schema(spark)
+    return q.warehouse_schema(spark, {table: q.conform(frame, table) for table, frame in frames.items()})
 
 
 def line_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +119,16 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return q.price_history(build_gold(spark, folder).silver)
 
 
+def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's daily unit sales before and after a price change."""
+    return q.price_changes(build_gold(spark, folder).silver)
+
+
+def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each bronze field are missing, unusable or distinct, and their range."""
+    return q.field_profile(bronze_rows(spark, folder))
+
+
 def price_mismatch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines whose total differs from unit price times quantity."""
     return q.price_mismatches(build_gold(spark, folder).silver)
@@ -127,13 +136,14 @@ def price_mismatch_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per order day, cleaned lines against fact plus rejects, in lines and revenue."""
-    return q.daily_reconciliation(build_gold(spark, folder).silver)
+    gold = build_gold(spark, folder)
+    return q.daily_reconciliation(gold.silver, gold.lines, gold.set_aside)
 
 
 def backfill_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """CSV export rows set aside before publishing: headers and rows without ids."""
     checked = q.csv_quarantine(backfill_rows(spark, folder))
-    return checked.where(F.col("reason").isNotNull())
+    return Lake.for_run(spark, "quarantine").write(checked.where(F.col("reason").isNotNull()), "bronze", "csv_quarantine")
 
 
 def history_bronze(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:

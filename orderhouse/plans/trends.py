@@ -8,17 +8,17 @@ from orderhouse.operators import timeseries as ts
 from orderhouse.plans.gold import build_gold
 
 
-def _star(spark: SparkSession, folder: str) -> DataFrame:
-    return build_gold(spark, folder).star()
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    return build_gold(spark, folder).sales()
 
 
-def _daily_revenue(star: DataFrame) -> DataFrame:
-    return star.groupBy("order_date").agg(m.revenue())
+def _daily_revenue(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("order_date").agg(m.revenue())
 
 
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and its change from the previous month with sales."""
-    monthly = _star(spark, folder).groupBy("year", "month").agg(m.revenue())
+    monthly = _sales(spark, folder).groupBy("year", "month").agg(m.revenue())
     with_prev = ts.previous_value(monthly, ["year", "month"], "revenue", "prev_revenue")
     prev = F.col("prev_revenue")
     growth = F.when(prev != 0, (F.col("revenue") - prev).cast("double") / prev.cast("double"))
@@ -27,25 +27,23 @@ def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue and cumulative revenue from the first sales day."""
-    return ts.running_total(_daily_revenue(_star(spark, folder)), "order_date", "revenue", "cumulative_revenue")
+    return ts.running_total(_daily_revenue(_sales(spark, folder)), "order_date", "revenue", "cumulative_revenue")
 
 
 def rolling_7day_revenue(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Revenue and distinct orders over the ``days`` calendar days ending on each sales day."""
-    span = ts.trailing_span(_star(spark, folder), "order_date", days, "total_price", "order_id")
+    span = ts.trailing_span(_sales(spark, folder), "order_date", days, "total_price", "order_id")
     return span.select("order_date", F.col("value_span").alias("revenue_7d"), F.col("orders_span").alias("orders_7d"))
 
 
 def product_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's share of total revenue and of units sold.
 
-    The two totals are scalar subqueries: each is one distributed aggregate
-    whose single value is broadcast back, with no join against the products.
+    The two totals are scalar subqueries over the products' sums.
     """
-    star = _star(spark, folder)
-    per_product = star.groupBy("sku").agg(m.revenue(), m.quantity())
-    total_revenue = star.select(F.sum("total_price")).scalar()
-    total_quantity = star.select(F.sum("quantity")).scalar()
+    per_product = _sales(spark, folder).groupBy("sku").agg(m.revenue(), m.quantity())
+    total_revenue = per_product.select(F.sum("revenue")).scalar()
+    total_quantity = per_product.select(F.sum("quantity")).scalar()
     return per_product.select(
         "sku",
         "revenue",
@@ -62,7 +60,7 @@ def top_category_by_month(spark: SparkSession, folder: str) -> DataFrame:
     category last among equals.  The choice is a grouped ``min`` over a
     packed sort key, so no window ever holds a month's rows.
     """
-    per_category = _star(spark, folder).groupBy("year", "month", "category").agg(m.revenue())
+    per_category = build_gold(spark, folder).star().groupBy("year", "month", "category").agg(m.revenue())
     key = F.struct(
         F.col("revenue").isNull().alias("a"),
         (-F.col("revenue")).alias("b"),
@@ -79,7 +77,7 @@ def revenue_anomaly_days(
 ) -> DataFrame:
     """Sales days whose revenue is more than ``threshold`` standard deviations
     from the mean of the sales days in the preceding ``window_days`` days."""
-    daily = _daily_revenue(_star(spark, folder)).where(F.col("revenue").isNotNull())
+    daily = _daily_revenue(_sales(spark, folder)).where(F.col("revenue").isNotNull())
     baseline = ts.trailing_baseline(daily, "order_date", "revenue", window_days)
     z = (F.col("revenue").cast("double") - F.col("baseline_mean")) / F.col("baseline_sd")
     return (
@@ -93,7 +91,7 @@ def revenue_anomaly_days(
 def distinct_orders_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct orders per month (HyperLogLog++, relative error ``rsd``), exact lines."""
     return (
-        _star(spark, folder)
+        _sales(spark, folder)
         .groupBy("year", "month")
         .agg(F.approx_count_distinct("order_id", rsd).cast("bigint").alias("orders_estimate"), m.lines())
     )
@@ -107,7 +105,7 @@ def order_value_percentiles(spark: SparkSession, folder: str, accuracy: int = 10
     rank error at most 1/``accuracy``.
     """
     per_order = (
-        _star(spark, folder)
+        _sales(spark, folder)
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.sum("total_price").alias("value"), F.min("order_date").alias("first_date"))

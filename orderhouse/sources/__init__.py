@@ -5,18 +5,18 @@ from orderhouse.sources.jdbc import Warehouse
 from orderhouse.sources.lake import Lake, shared_root
 from orderhouse.sources.tables import read_table
 from orderhouse.sources.topic import (
+    KafkaTopic,
     MessageFolder,
     publish_messages,
-    read_kafka_stream,
     to_messages,
 )
 
 __all__ = [
+    "KafkaTopic",
     "Lake",
     "MessageFolder",
     "Warehouse",
     "publish_messages",
-    "read_kafka_stream",
     "read_order_csv",
     "read_table",
     "shared_root",

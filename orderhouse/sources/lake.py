@@ -36,6 +36,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 class Lake:
+    # What a finished write leaves in a table's folder.
+    COMMITTED = {"parquet": "_SUCCESS", "delta": "_delta_log"}
+
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -58,30 +61,29 @@ class Lake:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def is_complete(self, layer: str, table: str) -> bool:
+        """True once a batch write of the table has finished.
+
+        A stopped first write leaves a folder without the marker that Spark
+        puts there at the end.
+        """
+        return self.exists(layer, table) and self.exists(layer, f"{table}/{self.COMMITTED[self.fmt]}")
+
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.path(layer, table))
 
-    def read_or_empty(self, layer: str, table: str, schema: StructType) -> DataFrame:
-        if self.exists(layer, table):
-            return self.read(layer, table, schema)
-        return self.spark.createDataFrame([], schema)
-
     def write(
         self,
         df: DataFrame,
         layer: str,
         table: str,
         mode: str = "overwrite",
-        partition_by=None,
     ) -> DataFrame:
         """Write a batch table and return it read back from storage."""
-        writer = df.write.format(self.fmt).mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, table))
+        df.write.format(self.fmt).mode(mode).save(self.path(layer, table))
         return self.read(layer, table)
 
     def write_new(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -96,7 +98,7 @@ class Lake:
         """Rows appended to a table since this stream's checkpoint last saw it."""
         return self.spark.readStream.format(self.fmt).schema(schema).load(self.path(layer, table))
 
-    def append_stream(self, df: DataFrame, layer: str, table: str, query_name: str | None = None):
+    def append_stream(self, df: DataFrame, layer: str, table: str):
         """Append a stream to a table: process what is available, then stop.
 
         The checkpoint makes a rerun pick up only input it has not seen, with
@@ -108,8 +110,6 @@ class Lake:
             .option("checkpointLocation", self.checkpoint(layer, table))
             .trigger(availableNow=True)
         )
-        if query_name:
-            writer = writer.queryName(query_name)
         query = writer.start(self.path(layer, table))
         query.awaitTermination()
         return query

@@ -1,18 +1,27 @@
 """Jobs over the sample tables, checked against laws and brute force."""
 
+import datetime
 import itertools
 import json
+import pathlib
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderhouse.functions import hour_of_time_key, parse_wire_record
+from orderhouse.functions import decode_text, hour_of_time_key, parse_wire_record
 from orderhouse.plans import baskets, ingest, pipeline, reports, trends, warehouse
 from orderhouse.plans.gold import build_from_bronze, build_gold
-from orderhouse.plans.inputs import backfill_rows, consumer_offsets, existing_bronze, topic_records
-from orderhouse.schemas import WIRE_FIELDS
+from orderhouse.plans.inputs import consumer_offsets, existing_bronze, topic_records
+from orderhouse.schemas import TOPIC_SCHEMA, WIRE_FIELDS, WIRE_SCHEMA
+from orderhouse.sources.jdbc import Warehouse
 from orderhouse.sources.lake import Lake
 
+CSV_CELLS_UNCHANGED = {
+    "header": True, "quoteAll": True, "escape": '"', "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def test_resume_reads_only_uncommitted_records(spark, tiny_folder):
     resumed = ingest.bronze_resume(spark, tiny_folder)
@@ -28,24 +37,66 @@ def test_resume_reads_only_uncommitted_records(spark, tiny_folder):
     assert set(got) == expected
 
 
-def test_csv_round_trip(spark, small_folder):
-    messages = ingest.csv_to_topic(spark, small_folder)
-    assert messages.where(F.col("key").isNotNull()).count() == 0
-    parsed = messages.select(parse_wire_record(F.col("value_text")).alias("r")).select("r.*")
-    original = backfill_rows(spark, small_folder).select(*WIRE_FIELDS)
-    assert parsed.exceptAll(original).count() == 0 and original.exceptAll(parsed).count() == 0
-    keys = {k for r in messages.select("value_text").limit(200).collect() for k in json.loads(r[0])}
-    assert keys <= set(WIRE_FIELDS)
+def test_resumed_runs_repeat_nothing(spark, tiny_folder, monkeypatch):
+    records, offsets = topic_records(spark, tiny_folder), consumer_offsets(spark, tiny_folder)
+    lake = Lake.for_run(spark, "test-resume")
+    half = records.where("offset % 50 < 25 or offset < 60")
+    first = ingest.resume_bronze(half.where("offset < 60"), offsets, lake).count()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        # Made-up failure between writing the rows and storing the positions.
+        stopped.setattr(ingest.t, "next_positions", stop)
+        with pytest.raises(RuntimeError):
+            ingest.resume_bronze(records, offsets, lake)
+    second = ingest.resume_bronze(records, offsets, lake).count()
+    assert ingest.resume_bronze(records, offsets, lake).count() == 0
+    stored = lake.read("bronze", "order_lines")
+    assert stored.count() == first + second == stored.select("partition", "offset").distinct().count()
+
+
+def test_csv_round_trip(spark, scratch):
+    # Made-up cells that CSV has to quote.
+    cells = ['The ""Big"" One, hot'.replace('""', '"'), " padded ", "two\nlines", "back\\slash\\", "é漢", 'ends with "', None, "x\r\ny"]
+    rows = [(str(i), str(i), *[cells[(i + j) % len(cells)] for j in range(10)]) for i in range(len(cells))]
+    rows += [WIRE_FIELDS, ("9", None, *["x"] * 10), ("word", "9", *["x"] * 10)]
+    original = spark.createDataFrame(rows, WIRE_SCHEMA)
+    original.repartition(3).write.options(**CSV_CELLS_UNCHANGED).csv(f"{scratch}/csv")
+    read_back = lambda topic: topic.select(parse_wire_record(decode_text(F.col("value"))).alias("r")).select("r.*")
+    lake = Lake(spark, f"{scratch}/all")
+    published = ingest.publish_csv(spark, f"{scratch}/csv", lake)
+    assert published.where(F.col("key").isNotNull()).count() == 0
+    assert sorted(map(str, read_back(published).collect())) == sorted(map(str, original.collect()))
+    lake = Lake(spark, f"{scratch}/checked")
+    checked = read_back(ingest.publish_checked_csv(spark, f"{scratch}/csv", lake))
+    assert sorted(map(str, checked.collect())) == sorted(map(str, original.limit(len(cells)).collect()))
+    assert sorted(r["reason"] for r in lake.read("bronze", "csv_quarantine").collect()) == ["header", "no_line_id", "no_order_id"]
 
 
 def test_warehouse_load_is_idempotent(spark, tiny_folder):
     counts = {r["table_name"]: r["rows"] for r in warehouse.warehouse_load(spark, tiny_folder).collect()}
     gold = build_gold(spark, tiny_folder)
-    keyed = gold.fact.where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
     assert counts["dim_date"] == gold.dim_date.count()
     assert counts["dim_time"] == gold.dim_time.count()
     assert counts["dim_product"] == gold.dim_product.select("sku").distinct().count()
-    assert counts["fact_order_item"] == keyed.select("order_id", "line_id").distinct().count()
+    assert counts["fact_order_item"] == gold.fact.count()
+
+
+def test_failing_connection_stops_the_load(spark):
+    broken = Warehouse(spark, "jdbc:derby:memory:not_there", properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    with pytest.raises(Exception, match="not_there"):
+        broken.has_table("dim_date")
+    assert not warehouse.embedded_warehouse(spark).has_table("dim_date")
+
+
+def test_lines_without_id_are_loaded_as_often_as_they_occur(spark):
+    target = warehouse.embedded_warehouse(spark)
+    rows = lambda ids: spark.createDataFrame([(1, i, 5) for i in ids], "order_id bigint, line_id bigint, quantity int")
+    target.append(rows([7, None, None]), "fact_order_item")
+    new = warehouse.unseen_rows(rows([7, 8, None, None, None]), "fact_order_item", ("order_id", "line_id"), target)
+    assert sorted(str(r["line_id"]) for r in new.collect()) == ["8", "None"]
 
 
 def test_refresh_resumes_after_a_stop(spark, tiny_folder):
@@ -61,8 +112,10 @@ def test_refresh_resumes_after_a_stop(spark, tiny_folder):
     stopped = refresh()
     stopped.ingest()
     written = stopped.run()
-    assert set(written) == set(pipeline.LAYERS)
-    assert stopped.run() == {}
+    assert set(written) == set(pipeline.STAGES)
+    files = lambda: sorted(str(f) for f in pathlib.Path(stopped.lake.root).rglob("*"))
+    before = files()
+    assert stopped.run() == {} and files() == before
     resumed = ingest.bronze_resume(spark, tiny_folder).drop("partition", "offset")
     expected = build_from_bronze(spark, existing_bronze(spark, tiny_folder).unionByName(resumed)).fact
     got = stopped.fact()
@@ -185,21 +238,65 @@ def test_incremental_refresh_equals_full_rebuild(spark, tiny_folder):
 
     def run(prefix):
         return pipeline.LakehouseRefresh(
-            lake, prefix, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store, buckets=32
+            lake, prefix, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store, block_lines=100
         ).run()
 
     run(records.where(F.col("offset") < 85))
     run(records.where(F.col("offset") < 87))
-    touched = pipeline.LakehouseRefresh(lake, records, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store)
+    touched = pipeline.LakehouseRefresh(lake, records, consumer_offsets(spark, tiny_folder), existing_bronze(spark, tiny_folder), store, block_lines=100)
     assert run(records) and run(records) == {}
     resumed = ingest.bronze_resume(spark, tiny_folder).drop("partition", "offset")
     expected = build_from_bronze(spark, existing_bronze(spark, tiny_folder).unionByName(resumed)).fact
     got = touched.fact()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    keyed = expected.where(F.col("order_id").isNotNull() & F.col("line_id").isNotNull())
+    keys = expected.select("order_id", "line_id")
     loaded = store.read("fact_order_item").select("order_id", "line_id")
-    assert loaded.count() == keyed.select("order_id", "line_id").distinct().count()
-    assert loaded.exceptAll(keyed.select("order_id", "line_id").distinct()).count() == 0
+    assert loaded.exceptAll(keys).count() == keys.exceptAll(loaded).count() == 0
+
+
+def order_message(line, order_time, offset):
+    # Made-up order line for the test.
+    value = {"line_id": str(line), "order_id": "1", "sku": "pie_m", "quantity": "1", "order_date": "1/5/2025", "order_time": order_time}
+    sent = datetime.datetime(2025, 5, 1, 12, 0, 0)
+    return (None, json.dumps(value).encode(), "order-lines", 0, offset, sent, 0)
+
+
+def refresh_of(spark, lake, store, messages, tiny_folder):
+    return pipeline.LakehouseRefresh(
+        lake,
+        spark.createDataFrame(messages, TOPIC_SCHEMA),
+        consumer_offsets(spark, tiny_folder).where("false"),
+        existing_bronze(spark, tiny_folder).where("false"),
+        store,
+        block_lines=10,
+    )
+
+
+@pytest.mark.parametrize("stage", [None, *pipeline.STAGES])
+def test_correction_moves_a_line_from_rejects_to_fact(spark, tiny_folder, monkeypatch, stage):
+    lake, store = Lake.for_run(spark, "test-correction"), warehouse.embedded_warehouse(spark)
+    first = [order_message(1, "noon", 0), *(order_message(line, "12:00:00", line) for line in range(20, 60))]
+    commit = pipeline.LakehouseRefresh._commit
+
+    def stop(self, name, *rest):
+        if name == stage:
+            raise RuntimeError("stopped")
+        commit(self, name, *rest)
+
+    for messages, lines, rejects in ((first, 40, 1), ([*first, order_message(1, "12:30:00", 60)], 41, 0)):
+        if stage:
+            with monkeypatch.context() as stopped:
+                # Made-up failure behind a stage's writes, in the first run as well as in a later one.
+                stopped.setattr(pipeline.LakehouseRefresh, "_commit", stop)
+                with pytest.raises(RuntimeError):
+                    refresh_of(spark, lake, store, messages, tiny_folder).run()
+        refresh = refresh_of(spark, lake, store, messages, tiny_folder)
+        refresh.run()
+        assert (refresh.fact().count(), refresh.rejects().count()) == (lines, rejects)
+        assert store.count("fact_order_item") == lines
+    # The second run has rewritten one of the five blocks.
+    blocks = [path.name for path in pathlib.Path(lake.path("silver", "silver_clean/run=2")).glob("line_block=*")]
+    assert blocks == ["line_block=0"]
 
 
 def test_streamed_aggregates_equal_batch_over_streamed_fact(spark, tiny_folder):
@@ -207,7 +304,7 @@ def test_streamed_aggregates_equal_batch_over_streamed_fact(spark, tiny_folder):
 
     lh = streams.streaming_lakehouse(spark, tiny_folder)
     lh.dedup_lines()
-    lh.product_catalog()
+    lh.dimensions()
     lh.join_fact()
     lh.hourly_revenue()
     lh.running_product_totals()
@@ -223,8 +320,8 @@ def test_streamed_aggregates_equal_batch_over_streamed_fact(spark, tiny_folder):
     )
     streamed = lh.current("hourly_revenue", ["hour_start"])
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    totals = lh.current("product_totals", ["product_sk"])
-    batch_totals = fact.groupBy("product_sk").agg(
+    totals = lh.current("product_totals", ["sku"])
+    batch_totals = fact.groupBy("sku").agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("total_price").cast("decimal(20,2)").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
