@@ -11,6 +11,7 @@ from orderhouse.functions import (
     cast_money,
     cast_whole_number,
     date_key,
+    decode_text,
     parse_day_first_date,
     parse_wire_record,
     surrogate_key,
@@ -93,3 +94,16 @@ def test_timeslots(spark):
 def test_surrogate_key(spark):
     assert one_column(spark, ["123456789", "widget_m"], surrogate_key) == [3421780262, 885928708]
     assert one_column(spark, ["plumless", "buckeroo"], surrogate_key) == [1306201125, 1306201125]
+
+
+def test_only_one_json_object_is_a_record(spark):
+    good = ['{"order_id":"7"}', ' {"order_id":7, "x":[1]} ', '{"order_id":"7","quantity":NaN}']
+    bad = ['{"order_id":"7"} xyz', "{'order_id':'7'}", '{"order_id":"7"},{}', '{"order_id":"7"}]', "null", "7", "[]", "", '{"order_id":"7"']
+    rows = spark.createDataFrame([(text.encode(),) for text in good + bad] + [(None,)], "value binary")
+    found = rows.select(parse_wire_record(decode_text(F.col("value")))["order_id"]).collect()
+    assert [row[0] for row in found] == ["7"] * len(good) + [None] * (len(bad) + 1)
+
+
+def test_invalid_bytes_are_replaced(spark):
+    text = spark.range(1).select(decode_text(F.lit(bytearray(b"a\xffb")))).first()[0]
+    assert text == "a�b"
