@@ -27,7 +27,8 @@ STEP = 16
 MAX_STRIPS = 8192
 STRIP_IDS = 256
 CONTEXTS = 1 << 18
-TRUST = 8
+TRUST_BITS = 3
+TRUST = 1 << TRUST_BITS
 # Steps after which order 0 takes in the new counts.
 REFRESH = 4
 HEADER = struct.Struct("<4sIIII")
@@ -51,8 +52,8 @@ class _Model:
         last, before = self.recent[:, :active]
         self.slots = last & (CONTEXTS - 1), (last * 0x9E3779B1 + before * 0x85EBCA6B >> 8) & (CONTEXTS - 1)
         self.said = [seen[slot] for seen, slot in zip(self.seen, self.slots)]
-        self.one, self.two = (said // TRUST for said in self.said)
-        trust = [said % TRUST for said in self.said]
+        self.one, self.two = (said >> TRUST_BITS for said in self.said)
+        trust = [said & (TRUST - 1) for said in self.said]
         self.cell = (trust[1] * TRUST + trust[0]) * 2 + (self.one == self.two)
         mix = np.zeros((len(self.outcomes), 4), U)
         np.cumsum(self.outcomes, axis=1, out=mix[:, 1:], dtype=U)
@@ -65,8 +66,8 @@ class _Model:
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         self.outcomes += np.bincount(self.cell * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
         for slot, seen, said, guess in zip(self.slots, self.seen, self.said, (self.one, self.two)):
-            trust = said % TRUST
-            seen[slot] = ids * TRUST + np.where(guess == ids, np.minimum(trust + 1, TRUST - 1), trust >> 1)
+            trust = said & (TRUST - 1)
+            seen[slot] = (ids << TRUST_BITS) + np.where(guess == ids, np.minimum(trust + 1, TRUST - 1), trust >> 1)
         self.recent[1, : len(ids)] = self.recent[0, : len(ids)]
         self.recent[0, : len(ids)] = ids
         np.add.at(self.counts, ids, STEP)
@@ -166,7 +167,7 @@ def decode(block: bytes) -> np.ndarray:
         return symbol
 
     def find_outcome(value):
-        outcome = (value[:, None] >= edges[:, 1:3]).sum(axis=1)
+        outcome = (value >= edges[:, 1]).astype(np.int64) + (value >= edges[:, 2])
         start = edges[lanes, outcome]
         return outcome, start, edges[lanes, outcome + 1] - start
 

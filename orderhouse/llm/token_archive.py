@@ -9,7 +9,8 @@ of each in the whole sequence of ids.
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,9 +25,7 @@ from orderhouse.llm.range_coder import decode, encode
 
 BLOCK_IDS = 1 << 21
 END_ID = 0
-# Texts are tokenized in groups of about this many characters.
-GROUP_CHARS = 1 << 20
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 20
 # Behind these a space may belong to a longer run of white space.
 UNEVEN_SPACE = re.compile(r" (\s|$)")
 
@@ -37,6 +36,17 @@ def tokenizer_text(name: str = "byte_bpe_50k.json", folder: str | None = None) -
         return file.read()
 
 
+class _KnownWords(dict):
+    """The ids of words behind a space; a new word is tokenized when it is first looked up."""
+
+    def __init__(self, tokenize: Callable[[str], bytes]):
+        self._tokenize = tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self._tokenize(" " + word)
+        return found
+
+
 class WordTokenizer:
     """A byte-level BPE tokenizer that remembers the ids of words.
 
@@ -46,25 +56,19 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords(self._encode)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
+    def ids(self, text: str) -> np.ndarray:
+        if UNEVEN_SPACE.search(text):
+            return np.frombuffer(self._encode(text), np.uint32)
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        parts = [[text] if UNEVEN_SPACE.search(text) else text.split(" ") for text in texts]
-        known = self._known
-        new = list(set().union(*(part[1:] for part in parts)) - known.keys())
-        known.update(zip(new, self._encode([" " + word for word in new])))
-        first = self._encode([part[0] for part in parts])
-        return [
-            np.frombuffer(b"".join([start, *map(known.__getitem__, part[1:])]), "<u4") for start, part in zip(first, parts)
-        ]
+        first, *rest = text.split(" ")
+        return np.frombuffer(b"".join([self._encode(first), *map(self._known.__getitem__, rest)]), np.uint32)
 
 
 @lru_cache(maxsize=1)
@@ -72,18 +76,6 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _grouped(texts: pd.Series) -> Iterator[list[str]]:
-    group, chars = [], 0
-    for text in texts:
-        group.append(text)
-        chars += len(text)
-        if chars >= GROUP_CHARS:
-            yield group
-            group, chars = [], 0
-    if group:
-        yield group
-
-
 def write_tokens(
     docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -105,21 +97,21 @@ def write_tokens(
             return pd.DataFrame([row], columns=["shard", "block", "n_ids", "ids", "lengths", "payload"])
 
         for batch in batches:
-            named = iter(batch["id"].astype(object).where(batch["id"].notna(), None))
-            for group in _grouped(batch["text"]):
-                for ids in _tokenizer(tokenizer).ids(group):
-                    names.append(next(named))
-                    found.append(np.append(ids, np.uint32(end_id)).astype(np.uint32))
-                    size += len(ids) + 1
-                    if size >= BLOCK_IDS:
-                        yield packed()
-                        block, names, found, size = block + 1, [], [], 0
+            named = batch["id"].astype(object).where(batch["id"].notna(), None)
+            for name, text in zip(named, batch["text"]):
+                names.append(name)
+                found.append(np.append(_tokenizer(tokenizer).ids(text), np.uint32(end_id)))
+                size += len(found[-1])
+                if size >= BLOCK_IDS:
+                    yield packed()
+                    block, names, found, size = block + 1, [], [], 0
         if found:
             yield packed()
 
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"shard int, block int, n_ids long, ids array<{kind}>, lengths array<long>, payload binary"
-    ordered = texts.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    # The range boundaries are sampled on the driver, so the texts stay out of them.
+    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
     ordered.mapInPandas(code, schema).write.option("compression", "none").parquet(path)
 
 
