@@ -6,7 +6,7 @@ joins, and dimensions and fact built from the same silver table agree by
 construction; ``quality.check_foreign_key`` verifies it before a load.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions import (
@@ -77,15 +77,19 @@ def fact_order_item(silver: DataFrame, key_method: str = "crc32", keep=()) -> Da
     ).select(*FACT_COLUMNS, *keep)
 
 
-def fact_rejects(silver: DataFrame, keep=()) -> DataFrame:
-    """Cleaned lines that cannot enter the fact, with the first reason that applies."""
-    reason = (
+def reject_reason() -> Column:
+    """The first reason why a cleaned line cannot enter the fact, NULL for none."""
+    return (
         F.when(F.col("order_date").isNull(), F.lit("bad_date"))
         .when(time_key(F.col("order_time")).isNull(), F.lit("bad_time"))
         .when(F.col("sku").isNull(), F.lit("no_product"))
     )
+
+
+def fact_rejects(silver: DataFrame, keep=()) -> DataFrame:
+    """Cleaned lines that cannot enter the fact, with the first reason that applies."""
     return (
-        silver.select("order_id", "line_id", "order_time", "sku", "total_price", reason.alias("reason"), *keep)
+        silver.select("order_id", "line_id", "order_time", "sku", "total_price", reject_reason().alias("reason"), *keep)
         .where(F.col("reason").isNotNull())
     )
 

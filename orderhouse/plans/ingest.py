@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.operators import lineage
 from orderhouse.operators import topic_stats as t
 from orderhouse.operators.bronze import decode_records, quarantine_records
 from orderhouse.operators.quality import csv_quarantine
@@ -13,6 +14,7 @@ from orderhouse.plans.inputs import (
     DEFAULT_RUN_TIME,
     ORDER_TOPIC,
     consumer_offsets,
+    existing_bronze,
     ingested_records,
     run_time_column,
     topic_records,
@@ -154,3 +156,9 @@ def heavy_hitter_skus(spark: SparkSession, folder: str, share: float = 0.02) ->
 def line_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines re-sent with another quantity or total, and the change in revenue."""
     return t.line_corrections(topic_records(spark, folder))
+
+
+def record_lineage(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Where every topic record ended: in the fact, rejected, superseded or unusable."""
+    traced = lineage.record_lineage(topic_records(spark, folder), existing_bronze(spark, folder), run_time_column(run_time))
+    return Lake.for_run(spark, "lineage").write(traced, "gold", "record_lineage")

@@ -131,3 +131,21 @@ def test_corrections_compare_first_and_last_record(spark, small_folder):
     expected = {key for key, values in sent.items() if values[0][1] != values[-1][1]}
     found = topic_stats.line_corrections(topic_records(spark, small_folder)).where("not first_quantity <=> last_quantity").collect()
     assert {(row["order_id"], row["line_id"]) for row in found} == expected
+
+
+def test_every_record_has_one_outcome(spark, small_folder):
+    from orderhouse.plans.gold import build_from_bronze
+    from orderhouse.plans.inputs import existing_bronze, ingested_records
+
+    records = topic_records(spark, small_folder)
+    traced = ingest.record_lineage(spark, small_folder)
+    assert traced.count() == records.count() == traced.select("topic", "partition", "offset").distinct().count()
+    outcomes = {row["outcome"]: row["count"] for row in traced.groupBy("outcome").count().collect()}
+    fact = build_gold(spark, small_folder).fact
+    keys = lambda table: table.select("order_id", F.coalesce("line_id", F.lit(-1)).alias("line_id"))
+    lines = keys(fact).join(keys(traced.where("outcome = 'in_fact'")), ["order_id", "line_id"], "left_semi")
+    assert outcomes["in_fact"] == lines.count()
+    # The sources' ids don't overlap, so the other fact lines come from the existing bronze table.
+    assert fact.count() - outcomes["in_fact"] == build_from_bronze(spark, existing_bronze(spark, small_folder)).fact.count()
+    unusable = ingested_records(spark, small_folder).where("order_id is null").count()
+    assert outcomes["unparseable"] + outcomes["no_order_id"] >= unusable > 0 and outcomes["superseded"] > 0
