@@ -39,7 +39,7 @@ _TURN = re.compile(
     re.DOTALL,
 )
 
-# Conversations are rendered in blocks of this many turns.
+# Conversations whose template only appends are rendered in blocks of this many turns.
 BLOCK_TURNS = 64
 PROBES = ("\x01", "\x02")
 FORMATTED = "formatted string, loss_start int, loss_stop int, rewritten boolean"
@@ -92,7 +92,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = instruction_template,
     trained_role: str = "assistant",
-    context: int = 2,
+    context: int | None = None,
     conversation_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -108,9 +108,13 @@ def format_conversations(
 
     Turns are ordered by number, null last, then role and text; repeated turns
     each count.  A null role or text is taken as empty, and turns without a
-    conversation id form one conversation.  A conversation of any length is
-    rendered in blocks, each behind the last ``context`` turns of the block
-    before; a template may look back that far.
+    conversation id form one conversation.
+
+    Each turn is rendered behind all turns before it, which takes time with the
+    square of a conversation's length.  A number as ``context`` declares that
+    the template only appends and looks back that many turns at most; then a
+    conversation is rendered in blocks, each behind the last ``context`` turns
+    of the block before.
     """
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
     rows = turns.select(
@@ -122,9 +126,12 @@ def format_conversations(
         F.lit(1).alias("one"),
     )
     placed = running_total(rows, ["conversation"], "turns", order, "one", "position")
-    block = F.floor(F.col("position") / BLOCK_TURNS)
-    is_context = F.col("position") % BLOCK_TURNS >= BLOCK_TURNS - context
-    blocks = F.explode(F.when(is_context, F.array(block, block + 1)).otherwise(F.array(block)))
+    if context is None:
+        blocks = F.lit(0).cast("long")
+    else:
+        block = F.floor(F.col("position") / BLOCK_TURNS)
+        is_context = F.col("position") % BLOCK_TURNS >= BLOCK_TURNS - context
+        blocks = F.explode(F.when(is_context, F.array(block, block + 1)).otherwise(F.array(block)))
     sorted_blocks = (
         placed.select("conversation", "position", "role", "text", blocks.alias("block"))
         .repartition("conversation", "block")

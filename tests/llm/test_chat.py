@@ -23,8 +23,8 @@ def test_turns_survive_the_template():
         assert read_turns(instruction_template(turns)) == turns
 
 
-@pytest.mark.parametrize("block", [3, 64])
-def test_parts_make_up_the_whole_conversation(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, context", [(3, 2), (64, 2), (64, None)])
+def test_parts_make_up_the_whole_conversation(spark, monkeypatch, block, context):
     monkeypatch.setattr(chat, "BLOCK_TURNS", block)
     source = random.Random(1)
     turns = [(c, t, ["user", "assistant"][t % 2], made_up_text(source)) for c in (1, 2, None) for t in range(c or 11)]
@@ -32,7 +32,7 @@ def test_parts_make_up_the_whole_conversation(spark, monkeypatch, block):
     odd = [(4, None, None, None), (4, 0, "user", "hi"), (4, 0, "user", "hi"), (4, 1, "assistant", None)]
     table = spark.createDataFrame(turns + odd, "conv_id long, turn long, role string, text string").repartition(3)
     found = {}
-    for row in format_conversations(table).collect():
+    for row in format_conversations(table, context=context).collect():
         found.setdefault(row["conv_id"], []).append(row)
         assert not row["rewritten"]
     expected = {c: [t[2:] for t in turns if t[0] == c] for c in (1, 2, 3, None)}
@@ -55,3 +55,15 @@ def test_rewriting_templates_are_marked(spark):
     found = format_conversations(table, forgetful).orderBy("position").collect()
     assert [row["rewritten"] for row in found] == [False, False, True, False]
     assert format_conversations(table.where("false")).count() == 0
+
+
+def test_templates_see_the_whole_conversation(spark):
+    def instructed(turns):
+        """Moves the first turn's text behind the newest."""
+        return "".join(f"{text}\n" for _, text in turns[1:-1]) + f"{turns[-1][1]} ({turns[0][1]})\n" if turns else ""
+
+    rows = [(1, t, "user" if t else "system", f"turn {t}" if t else "be kind") for t in range(70)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = format_conversations(table, instructed).orderBy("position").collect()
+    assert [row["rewritten"] for row in found] == [False] + [True] * 69
+    assert all("(be kind)" in row["formatted"] for row in found)
