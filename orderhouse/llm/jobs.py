@@ -10,12 +10,15 @@ from orderhouse.llm import (
     decontamination,
     line_templates,
     mixing,
+    quality,
     secrets,
     simhash,
     token_archive,
     toxicity,
     url_filter,
 )
+from orderhouse.llm.common import stored
+from orderhouse.llm.vector_codes import VectorCodes
 from orderhouse.sources.lake import Lake
 from orderhouse.sources.tables import read_table
 
@@ -104,3 +107,26 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
     """All documents without the lines that recur across them."""
     cleaned = line_templates.drop_recurring_lines(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as a short code, with its error and the error of all vectors with its label."""
+    codes = VectorCodes(read_table(spark, folder, "embeddings"))
+    coded = stored(codes.encoded(), "vector_codes")
+    # One row a label; written first, so that the planner knows its size.
+    labels = stored(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label_errors")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.fingerprint()).alias("codebooks_sha256")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document with a model that has not seen a fifth of the labels.
+
+    Documents whose id has a CRC-32 that 5 divides are held out of training.
+    """
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

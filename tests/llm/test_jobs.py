@@ -14,6 +14,8 @@ JOBS = {
     jobs.toxicity_scores: ("documents", ["doc_id", "held_out", "score", "predicted"]),
     jobs.secret_spans: ("documents", ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]),
     jobs.document_tokens: ("documents", ["doc_id", "start", "n_tokens", "ids_crc32"]),
+    jobs.quality_scores: ("documents", ["doc_id", "held_out", "score", "predicted"]),
+    jobs.vector_codes: ("embeddings", ["vec_id", "code", "error", "label_error", "codebooks_sha256"]),
     jobs.documents_without_recurring_lines: ("documents", ["doc_id", "text", "n_lines", "n_dropped"]),
 }
 
