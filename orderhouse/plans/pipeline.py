@@ -14,6 +14,9 @@ block whose last reject has been corrected is simply empty in its newest run.
 """
 
 import logging
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +59,7 @@ class LakehouseRefresh:
     ``initial_offsets`` and ``seed_bronze`` are the positions and the bronze
     rows that an earlier loader has left.  ``block_lines`` is fixed for the
     lake's life; choose it so that a block's rows make files of good size.
+    Without a ``warehouse`` the refresh ends with the gold tables.
     """
 
     def __init__(
@@ -64,7 +68,7 @@ class LakehouseRefresh:
         records: DataFrame,
         initial_offsets: DataFrame,
         seed_bronze: DataFrame,
-        warehouse: Warehouse,
+        warehouse: Warehouse | None,
         run_time=DEFAULT_RUN_TIME,
         block_lines: int = 1_000_000,
     ):
@@ -112,7 +116,9 @@ class LakehouseRefresh:
         return -1 if last is None else last
 
     def _commit(self, stage: str, run: int, blocks: DataFrame) -> None:
-        rows = blocks.select(F.lit(stage).alias("stage"), F.lit(run).alias("run"), BLOCK)
+        # The row without a block marks the run as done if it has replaced nothing.
+        blocks = blocks.select(BLOCK).unionByName(self.spark.range(1).select(F.lit(None).cast("bigint").alias(BLOCK)))
+        rows = blocks.distinct().select(F.lit(stage).alias("stage"), F.lit(run).alias("run"), BLOCK)
         self.lake.write(rows.coalesce(1), "meta", "commits", mode="append")
         log.info("%s has absorbed bronze run %d", stage, run)
 
@@ -122,10 +128,23 @@ class LakehouseRefresh:
             self.lake.path(layer, f"{table}/run={run}")
         )
 
-    def current(self, stage: str, layer: str, table: str) -> DataFrame:
-        """A table's rows, each block from its latest committed run."""
+    def _replaced(self, stage: str, after_run: int) -> DataFrame:
+        """The blocks that a stage has replaced since a run."""
+        return self._commits(stage).where((F.col("run") > after_run) & F.col(BLOCK).isNotNull()).select(BLOCK).distinct()
+
+    def current(self, stage: str, layer: str, table: str, blocks: DataFrame | None = None) -> DataFrame:
+        """A table's rows, each block from its latest committed run.
+
+        With ``blocks``, only these are read: the plan names their folders, so
+        the cost follows the blocks asked for and not the table's size.
+        """
         latest = self._commits(stage).groupBy(BLOCK).agg(F.max("run").alias("run"))
-        return self._read(layer, table).join(latest, ["run", BLOCK], "left_semi").drop("run")
+        rows = self._read(layer, table)
+        if blocks is None:
+            return rows.join(latest, ["run", BLOCK], "left_semi").drop("run")
+        folders = latest.join(blocks, BLOCK, "left_semi").groupBy("run").agg(F.collect_list(BLOCK).alias("blocks")).collect()
+        wanted = ((F.col("run") == row["run"]) & F.col(BLOCK).isin(row["blocks"]) for row in folders)
+        return rows.where(reduce(or_, wanted, F.lit(False))).drop("run")
 
     # -- bronze ----------------------------------------------------------
     def ingest(self) -> int:
@@ -159,7 +178,7 @@ class LakehouseRefresh:
         blocks = self.lake.write(copies.select(BLOCK).distinct(), "meta", f"touched/silver-{run}")
         copies = copies.where(F.col("order_id").isNotNull())
         if done >= 0:
-            stored = self.current("silver", "silver", "line_winners").join(blocks, BLOCK, "left_semi")
+            stored = self.current("silver", "silver", "line_winners", blocks)
             copies = copies.unionByName(stored.select(*copies.columns))
         self._write(s.dedup_lines(copies, ["order_id", "line_id", BLOCK]), "silver", "line_winners", run)
         winners = self._read("silver", "line_winners").where(F.col("run") == run)
@@ -172,8 +191,8 @@ class LakehouseRefresh:
 
     def _gold(self, run: int) -> None:
         """Dimensions first, then the fact and the rejects of the blocks that silver has replaced."""
-        blocks = self._commits("silver").where(F.col("run") > self.done("gold")).select(BLOCK).distinct()
-        cleaned = self.current("silver", "silver", "silver_clean").join(blocks, BLOCK, "left_semi")
+        blocks = self._replaced("silver", self.done("gold"))
+        cleaned = self.current("silver", "silver", "silver_clean", blocks)
         self._append_new(g.dim_date(cleaned), "gold", "dim_date", "date_id", run)
         self._append_new(g.dim_time(cleaned), "gold", "dim_time", "time_id", run)
         self._append_new(g.dim_product(self.appended("silver", "product_catalog", run)), "gold", "dim_product", "sku", run)
@@ -183,10 +202,10 @@ class LakehouseRefresh:
 
     def _warehouse(self, run: int) -> None:
         """Only lines in blocks that gold has replaced since the last load can be missing."""
-        blocks = self._commits("gold").where(F.col("run") > self.done("warehouse")).select(BLOCK).distinct()
+        blocks = self._replaced("gold", self.done("warehouse"))
         frames = {table: self.appended("gold", table, run) for table in ("dim_date", "dim_time", "dim_product")}
-        frames["fact_order_item"] = self.current("gold", "gold", "fact_order_item").join(blocks, BLOCK, "left_semi").drop(BLOCK)
-        silver = self.current("silver", "silver", "silver_clean").join(blocks, BLOCK, "left_semi")
+        frames["fact_order_item"] = self.current("gold", "gold", "fact_order_item", blocks).drop(BLOCK)
+        silver = self.current("silver", "silver", "silver_clean", blocks)
         load_tables(frames, silver, self.lake, self.warehouse)
         self._commit("warehouse", run, blocks)
 
@@ -201,11 +220,16 @@ class LakehouseRefresh:
             df = df.join(earlier.select(key), key, "left_anti").select(*df.columns)
         self.lake.write(df, layer, f"{table}/run={run}")
 
+    def stages(self) -> dict[str, Callable[[int], None]]:
+        """The stages behind bronze in their order, each as what brings it up to a run."""
+        stages = {"silver": self._silver, "gold": self._gold}
+        return {**stages, "warehouse": self._warehouse} if self.warehouse else stages
+
     def run(self) -> dict:
         """Carry new records through every layer; returns the stages that had to write."""
         latest = self.ingest()
         written = {}
-        for stage, write in zip(STAGES, (self._silver, self._gold, self._warehouse)):
+        for stage, write in self.stages().items():
             if self.done(stage) < latest:
                 write(latest)
                 written[stage] = latest
