@@ -34,6 +34,24 @@ def parse_wire_record(text: Column) -> Column:
     return F.when(alone, parsed[0])
 
 
+def json_types(text: Column) -> Column:
+    """The top-level fields of a JSON object and their types, as an array of (field, json_type).
+
+    The object is read without a schema, each value as a variant.  NaN counts as
+    a number.  Of a repeated name one value counts.  Objects inside which a
+    nested object repeats a name can't be read as variants and give NULL.
+    """
+    fields = F.from_json(text, "map<string,variant>", _PARSE_OPTIONS)
+
+    def typed(name: Column) -> Column:
+        found = F.regexp_extract(F.schema_of_variant(F.element_at(fields, name)), "^[A-Z]+", 0)
+        kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+        kind = F.coalesce(*(F.when(found == variant, F.lit(name)) for variant, name in kinds.items()), F.lit("number"))
+        return F.struct(name.alias("field"), kind.alias("json_type"))
+
+    return F.transform(F.array_distinct(F.map_keys(fields)), typed)
+
+
 def is_nan_text(text: Column) -> Column:
     """True for a field that was sent as NaN, quoted or bare."""
     return text.isin("NaN", '"NaN"')

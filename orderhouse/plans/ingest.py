@@ -158,6 +158,11 @@ def line_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return t.line_corrections(topic_records(spark, folder))
 
 
+def message_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and value type that producers send, to catch departures from the wire schema."""
+    return t.message_schema(topic_records(spark, folder))
+
+
 def record_lineage(spark: SparkSession, folder: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
     """Where every topic record ended: in the fact, rejected, superseded or unusable."""
     traced = lineage.record_lineage(topic_records(spark, folder), existing_bronze(spark, folder), run_time_column(run_time))

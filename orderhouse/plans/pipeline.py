@@ -151,9 +151,10 @@ class LakehouseRefresh:
         """Append new topic records to bronze; returns the latest run, 0 for the rows that were there before."""
         if not self.lake.is_complete("bronze", "order_lines/run=0"):
             self.lake.write(self.seed_bronze, "bronze", "order_lines/run=0")
-        stored = self.lake.read("bronze", "positions") if self.lake.is_complete("bronze", "positions") else None
-        offsets = self.initial_offsets if stored is None else self.initial_offsets.unionByName(stored.drop("run"))
-        latest = 0 if stored is None else stored.agg(F.max("run")).first()[0]
+        latest = self.last_ingested()
+        offsets = self.initial_offsets
+        if latest:
+            offsets = offsets.unionByName(self.lake.read("bronze", "positions").drop("run"))
         positions = t.committed_positions(offsets, BRONZE_LOADER_GROUP, ORDER_TOPIC)
         fresh = t.pending_records(self.records.where(F.col("topic") == ORDER_TOPIC), positions)
         if fresh.isEmpty():
@@ -165,16 +166,22 @@ class LakehouseRefresh:
         self.lake.write(commit.select("*", F.lit(run).alias("run")), "bronze", "positions", mode="append")
         return run
 
-    def bronze(self, after_run: int, upto_run: int) -> DataFrame:
-        """Bronze rows of the runs behind ``after_run``, with their block."""
-        rows = self._read("bronze", "order_lines").where((F.col("run") > after_run) & (F.col("run") <= upto_run))
-        return rows.select(*BRONZE_SCHEMA.fieldNames(), line_block(self.block_lines).alias(BLOCK))
+    def last_ingested(self) -> int:
+        """The latest run that bronze has in full, 0 for the rows that were there before."""
+        if not self.lake.is_complete("bronze", "positions"):
+            return 0
+        return self.lake.read("bronze", "positions").agg(F.max("run")).first()[0]
+
+    def bronze_runs(self, after_run: int) -> DataFrame:
+        """Bronze rows of the complete runs behind ``after_run``."""
+        runs = (F.col("run") > after_run) & (F.col("run") <= self.last_ingested())
+        return self._read("bronze", "order_lines").where(runs).select(*BRONZE_SCHEMA.fieldNames())
 
     # -- stages ----------------------------------------------------------
     def _silver(self, run: int) -> None:
         """Clean the touched blocks: the smallest copy of each line among the stored and the new ones."""
         done = self.done("silver")
-        copies = self.bronze(done, run)
+        copies = self.bronze_runs(done).withColumn(BLOCK, line_block(self.block_lines))
         blocks = self.lake.write(copies.select(BLOCK).distinct(), "meta", f"touched/silver-{run}")
         copies = copies.where(F.col("order_id").isNotNull())
         if done >= 0:
