@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators import quality as q
 from orderhouse.operators import silver as s
+from orderhouse.operators.versions import product_versions, with_versions
 from orderhouse.plans.gold import build_from_bronze, build_gold
 from orderhouse.plans.inputs import (
     DEFAULT_RUN_TIME,
@@ -124,6 +125,15 @@ def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
     return q.price_changes(build_gold(spark, folder).silver)
 
 
+def fact_price_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact line with the product version, and so the list price, that was valid on its day."""
+    gold = build_gold(spark, folder)
+    versions = gold.lake.write_new(product_versions(gold.silver), "gold", "dim_product_version")
+    return with_versions(gold.lines, versions).select(
+        "order_id", "line_id", "sku", "order_date", "version", "valid_from", "list_price", "quantity", "unit_price", "total_price"
+    )
+
+
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many values of each bronze field are missing, unusable or distinct, and their range."""
     return q.field_profile(bronze_rows(spark, folder))
