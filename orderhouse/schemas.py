@@ -142,3 +142,6 @@ WAREHOUSE_KEYS = {
     "dim_product": ("sku",),
     "fact_order_item": ("order_id", "line_id"),
 }
+
+# Keys that the warehouse enforces: each dimension's primary key, which is also the fact's column that refers to it.
+PRIMARY_KEYS = {"dim_date": "date_id", "dim_time": "time_id", "dim_product": "product_sk"}
