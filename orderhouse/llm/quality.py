@@ -21,9 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = (
-    "length", "word_length", "letters", "capitals", "digits", "marks", "symbols", "lines",
-    "wordless", "distinct_words", "top_word", "repeated_neighbours", "distinct_lines",
-)
+    "length",
+    "word_length",
+    "letters",
+    "capitals",
+    "digits",
+    "marks",
+    "symbols",
+    "lines",
+    "wordless",
+    "distinct_words",
+    "top_word",
+    "repeated_neighbours",
+    "distinct_lines",
+)
 # Labelled documents that a model is fitted to, at most.
 TRAINING_DOCUMENTS = 12_000
 # Ranges that a feature is cut into for its own table, and for tables of pairs.
