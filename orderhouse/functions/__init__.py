@@ -7,6 +7,7 @@ whole-stage code generation and works on batch and streaming frames alike.
 from orderhouse.functions.calendar import (
     calendar_parts,
     date_key,
+    utc_date,
     week_start,
     weekday_name,
     weekday_num,
@@ -44,6 +45,7 @@ __all__ = [
     "time_parts",
     "timeslot",
     "unpack_nulls_last_key",
+    "utc_date",
     "week_start",
     "weekday_name",
     "weekday_num",

@@ -35,3 +35,8 @@ def calendar_parts(d: Column) -> dict:
         "weekday_num": weekday_num(d),
         "weekday_name": weekday_name(d),
     }
+
+
+def utc_date(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))

@@ -68,3 +68,25 @@ def trailing_baseline(daily: DataFrame, date_col: str, value_col: str, days: int
         F.avg(F.col(value_col).cast("double")).alias("baseline_mean"),
         F.stddev_samp(F.col(value_col).cast("double")).alias("baseline_sd"),
     )
+
+
+def busiest_spans(fact: DataFrame, minutes: int = 30) -> DataFrame:
+    """Per day, the span of ``minutes`` minutes with the largest quantity, ties to the earliest start.
+
+    A span starts at a minute that has lines and may run past midnight.  So each
+    day also gets the next day's first minutes, numbered on from its own; then all
+    of its spans are found within the day, from sums per minute.
+    """
+    minute = (F.floor(F.col("time_id") / 100) * 60 + F.col("time_id") % 100).cast("int")
+    lines = fact.select("order_date", minute.alias("minute"), "order_id", F.coalesce("quantity", F.lit(0)).alias("quantity"))
+    late = lines.where(F.col("minute") < minutes - 1).select(F.date_sub("order_date", 1).alias("order_date"), F.col("minute") + 1440, "order_id", "quantity")
+    lines = lines.union(late)
+    by_minute = lines.groupBy("order_date", "minute").agg(F.sum("quantity").alias("quantity"))
+    span = Window.partitionBy("order_date").orderBy("minute").rangeBetween(0, minutes - 1)
+    spans = by_minute.withColumn("quantity", F.sum("quantity").over(span)).where(F.col("minute") < 1440)
+    best = spans.groupBy("order_date").agg(F.max(F.struct("quantity", (-F.col("minute")).alias("earliest"))).alias("best"))
+    best = best.select("order_date", (-F.col("best.earliest")).alias("start"))
+    inside = lines.join(best, "order_date").where(F.col("minute").between(F.col("start"), F.col("start") + minutes - 1))
+    return inside.groupBy("order_date", "start").agg(
+        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
+    ).select("order_date", (F.floor(F.col("start") / 60) * 100 + F.col("start") % 60).cast("int").alias("start_time_id"), "quantity", "lines", "orders")

@@ -10,9 +10,10 @@ takes a rewritten row for a new one.  Those up to the pointer's run can be remov
 by a retention job when every stage has absorbed them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.functions import utc_date
 from orderhouse.plans.inputs import DEFAULT_RUN_TIME, consumer_offsets, existing_bronze, topic_records
 from orderhouse.plans.pipeline import LakehouseRefresh
 from orderhouse.schemas import BRONZE_SCHEMA
@@ -26,11 +27,6 @@ class ContentChanged(RuntimeError):
     """A rewritten table does not hold the same rows as often; readers keep the one before."""
 
 
-def ingest_day() -> Column:
-    """The UTC date of a row's ingest time, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros("ingest_time") / 86_400_000_000).cast("int"))
-
-
 def content_sum(rows: DataFrame) -> tuple:
     """Row count and two sums of row hashes: equal for the same rows in any order, repeats counted."""
     columns = [F.col(c) for c in BRONZE_SCHEMA.fieldNames()]
@@ -70,7 +66,7 @@ class CompactedBronze:
         run = self.refresh.last_ingested()
         old, table = self.read(), f"lines_by_day/version={version}"
         # Spark splits a day with many rows over several tasks and files.
-        days = old.withColumn(DAY, ingest_day()).hint("rebalance", DAY)
+        days = old.withColumn(DAY, utc_date(F.col("ingest_time"))).hint("rebalance", DAY)
         days.write.format(self.lake.fmt).mode("overwrite").partitionBy(DAY).save(self.lake.path("bronze", table))
         before, after = content_sum(old), content_sum(self.lake.read("bronze", table))
         if before != after:

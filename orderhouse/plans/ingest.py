@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators import lineage
 from orderhouse.operators import topic_stats as t
+from orderhouse.operators.arrivals import offset_gaps
 from orderhouse.operators.bronze import decode_records, quarantine_records
 from orderhouse.operators.quality import csv_quarantine
 from orderhouse.plans.inputs import (
@@ -120,6 +121,13 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return t.consumer_lag(topic_records(spark, folder).where(F.col("topic") == ORDER_TOPIC), positions)
 
 
+def topic_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of topic records that vanished, and how many of them the bronze loader had not read yet."""
+    offsets = consumer_offsets(spark, folder).where(F.col("group_id") == BRONZE_LOADER_GROUP)
+    positions = offsets.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"))
+    return offset_gaps(topic_records(spark, folder), positions)
+
+
 def _delays(spark: SparkSession, folder: str) -> DataFrame:
     rows = ingested_records(spark, folder, keep=("partition", "offset", "timestamp"))
     return t.delivery_delays(rows)

@@ -7,8 +7,11 @@ is derived from it (see ``plans.gold``).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.functions import date_key, surrogate_key
 from orderhouse.operators import quality as q
 from orderhouse.operators import silver as s
+from orderhouse.operators.arrivals import recovered_rejects
+from orderhouse.operators.products import master_products, sku_map
 from orderhouse.operators.versions import product_versions, with_versions
 from orderhouse.plans.gold import build_from_bronze, build_gold
 from orderhouse.plans.inputs import (
@@ -19,7 +22,7 @@ from orderhouse.plans.inputs import (
     ingested_records,
     run_time_column,
 )
-from orderhouse.schemas import WIRE_FIELDS
+from orderhouse.schemas import FACT_COLUMNS, WIRE_FIELDS
 from orderhouse.sources.lake import Lake
 
 
@@ -134,6 +137,26 @@ def fact_price_versions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean product for all ids that differ only by case or outer spaces; the ids' mapping is stored beside it."""
+    gold = build_gold(spark, folder)
+    gold.lake.write_new(sku_map(gold.silver), "gold", "sku_map")
+    return gold.lake.write_new(master_products(gold.silver), "gold", "product_master")
+
+
+def reject_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected line with the day and minute won back from its own text or its order.
+
+    Complete lines are stored in the fact's form, the others stay rejects.
+    """
+    lake = Lake.for_run(spark, "recovery")
+    lines = lake.write(recovered_rejects(bronze_rows(spark, folder)), "silver", "reviewed_rejects")
+    keys = {"date_id": date_key(F.col("order_date")), "product_sk": surrogate_key(F.col("sku"))}
+    lake.write(lines.where("recovered").withColumns(keys).select(*FACT_COLUMNS), "gold", "fact_recovered")
+    lake.write(lines.where("not recovered"), "gold", "fact_rejects")
+    return lines.select("order_id", "line_id", "reason", "order_date", "time_id", "total_price", "recovered")
+
+
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many values of each bronze field are missing, unusable or distinct, and their range."""
     return q.field_profile(bronze_rows(spark, folder))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators import measures as m
 from orderhouse.operators import timeseries as ts
+from orderhouse.operators.arrivals import restated_months
 from orderhouse.plans.gold import build_gold
+from orderhouse.plans.inputs import existing_bronze, ingested_records
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +38,18 @@ def rolling_7day_revenue(spark: SparkSession, folder: str, days: int = 7) -> Dat
     return span.select("order_date", F.col("value_span").alias("revenue_7d"), F.col("orders_span").alias("orders_7d"))
 
 
+def busiest_half_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 minutes of each day in which the kitchen had most to prepare."""
+    return ts.busiest_spans(build_gold(spark, folder).fact)
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's revenue grew as its lines arrived, also after the month."""
+    sent = ingested_records(spark, folder, keep=("timestamp",)).select("order_id", "line_id", F.col("timestamp").alias("arrived"))
+    stored = existing_bronze(spark, folder).select("order_id", "line_id", F.col("ingest_time").alias("arrived"))
+    return restated_months(build_gold(spark, folder).fact, sent.unionByName(stored))
+
+
 def product_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's share of total revenue and of units sold.
 
