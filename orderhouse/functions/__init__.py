@@ -22,7 +22,7 @@ from orderhouse.functions.clock import (
     timeslot,
 )
 from orderhouse.functions.ordering import nulls_last_key, unpack_nulls_last_key
-from orderhouse.functions.parsing import decode_text, is_nan_text, json_types, parse_wire_record
+from orderhouse.functions.parsing import decode_text, is_nan_text, json_fields, json_types, parse_wire_record
 from orderhouse.functions.products import base_sku, surrogate_key
 
 __all__ = [
@@ -34,6 +34,7 @@ __all__ = [
     "decode_text",
     "hour_of_time_key",
     "is_nan_text",
+    "json_fields",
     "json_types",
     "minute_label",
     "minute_of_time_key",

@@ -34,22 +34,30 @@ def parse_wire_record(text: Column) -> Column:
     return F.when(alone, parsed[0])
 
 
-def json_types(text: Column) -> Column:
-    """The top-level fields of a JSON object and their types, as an array of (field, json_type).
+def json_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map of variants, read without a schema.
 
-    The object is read without a schema, each value as a variant.  NaN counts as
-    a number.  Of a repeated name one value counts.  Objects inside which a
-    nested object repeats a name can't be read as variants and give NULL.
+    Objects inside which a nested object repeats a name can't be read as
+    variants and give NULL.
     """
-    fields = F.from_json(text, "map<string,variant>", _PARSE_OPTIONS)
+    return F.from_json(text, "map<string,variant>", _PARSE_OPTIONS)
 
-    def typed(name: Column) -> Column:
-        found = F.regexp_extract(F.schema_of_variant(F.element_at(fields, name)), "^[A-Z]+", 0)
-        kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-        kind = F.coalesce(*(F.when(found == variant, F.lit(name)) for variant, name in kinds.items()), F.lit("number"))
-        return F.struct(name.alias("field"), kind.alias("json_type"))
 
-    return F.transform(F.array_distinct(F.map_keys(fields)), typed)
+def json_types(fields: Column) -> Column:
+    """The names and types of a map of variants, as an array of (field, json_type).
+
+    Store the map in a column of its own first, so that it is parsed only once.
+    NaN counts as a number.  Of a repeated name the first value counts.
+    """
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    kind_of = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
+
+    def typed(entry: Column) -> Column:
+        found = F.substring_index(F.schema_of_variant(entry["value"]), "<", 1)
+        return F.struct(entry["key"].alias("field"), F.coalesce(F.element_at(kind_of, found), F.lit("number")).alias("json_type"))
+
+    names = F.map_keys(fields)
+    return F.transform(F.filter(F.map_entries(fields), lambda entry, i: F.array_position(names, entry["key"]) == i + 1), typed)
 
 
 def is_nan_text(text: Column) -> Column:
