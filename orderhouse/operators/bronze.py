@@ -22,21 +22,22 @@ def decode_records(records: DataFrame, ingest_time: Column, keep=()) -> DataFram
     )
 
 
-def quarantine_records(records: DataFrame) -> DataFrame:
-    """Topic records that are not usable order lines, with the reason.
+def unusable_reason(text: Column) -> Column:
+    """Why a record is not a usable order line, NULL if it is one.
 
     'unparseable' when the value is not a JSON object, else 'no_order_id'
     when its order_id is missing, null or NaN.
     """
-    text = decode_text(F.col("value"))
-    order_id = F.get_json_object(text, "$.order_id")
     parsed = parse_wire_record(text)
     parsed_id = parsed.getField("order_id")
-    reason = (
-        F.when(parsed.isNull(), F.lit("unparseable"))
-        .when(parsed_id.isNull() | is_nan_text(parsed_id) | is_nan_text(order_id), F.lit("no_order_id"))
-    )
+    missing = parsed_id.isNull() | is_nan_text(parsed_id) | is_nan_text(F.get_json_object(text, "$.order_id"))
+    return F.when(parsed.isNull(), F.lit("unparseable")).when(missing, F.lit("no_order_id"))
+
+
+def quarantine_records(records: DataFrame) -> DataFrame:
+    """Topic records that are not usable order lines, with the reason."""
+    text = decode_text(F.col("value"))
     return (
-        records.select("partition", "offset", "timestamp", text.alias("value_text"), reason.alias("reason"))
+        records.select("partition", "offset", "timestamp", text.alias("value_text"), unusable_reason(text).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
