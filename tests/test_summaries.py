@@ -89,6 +89,16 @@ def test_a_refresh_reads_touched_blocks_only(spark, tiny_folder):
     assert refresh.current("sales", "gold", "sales_cells", blocks).agg(F.sum("revenue")).first()[0] == 91
 
 
+def test_a_lakehouse_without_rows(spark, tiny_folder):
+    lake = Lake.for_run(spark, "test-empty")
+    refresh = lakehouse(spark, lake, [], tiny_folder)
+    assert set(refresh.run()) == {"silver", "gold", "products", "sales"} and refresh.run() == {}
+    assert add_cells(refresh.cells(), "category").count() == refresh.fact().count() == 0
+    later = lakehouse(spark, lake, [message(0, line=1, order=1)], tiny_folder)
+    later.run()
+    assert totals(later, "category") == {("Pies",): (10, 1, 1)}
+
+
 def test_orders_of_any_days_come_from_the_cells(spark, small_folder):
     star = build_gold(spark, small_folder).star()
     cells = sales_cells(star)
