@@ -152,10 +152,10 @@ class SourceMix:
         source_col: str = "source",
     ):
         self.block_words = block_words
+        self._text = f"doc.`{text_col}`"
         self._docs = docs.select(
             F.struct("*").alias("doc"),
             F.col(source_col).alias("source"),
-            F.col(text_col).alias("text"),
             word_count(F.col(text_col)).alias("size"),
             F.xxhash64(text_col, id_col).alias("place"),
         )
@@ -163,6 +163,12 @@ class SourceMix:
         self.targets = stored(source_targets(sizes, weights, share, limit), "targets")
         self.slots = draw_blocks(self.targets, block_words, shard_slots, limit, seed)
 
+    def _placed(self) -> DataFrame:
+        """Every document with ``start``, the words of its source before it."""
+        placed = self._docs.join(self.targets, self._docs["source"].eqNullSafe(self.targets["source"])).drop("source")
+        placed = placed.withColumn("bucket", F.shiftrightunsigned("place", 64 - BUCKET_BITS))
+        return running_total(placed, ["source_no"], "bucket", ["place", "size"], "size", "start")
+
     def pieces(self) -> DataFrame:
         """Every document (``doc``) cut at the block edges of its source.
 
@@ -170,12 +176,10 @@ class SourceMix:
         and the source's number, size and target.  A document without words
         gives one piece without a block.
         """
-        placed = self._docs.join(self.targets, self._docs["source"].eqNullSafe(self.targets["source"])).drop("source")
-        placed = placed.withColumn("bucket", F.shiftrightunsigned("place", 64 - BUCKET_BITS))
         start, end, width = F.col("start"), F.col("start") + F.col("size"), self.block_words
         edge = F.col("block") * width
         return (
-            running_total(placed, ["source_no"], "bucket", ["place", "size"], "size", "start")
+            self._placed()
             .withColumn("block", F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.floor(start / width), F.floor((end - 1) / width)))))
             .withColumn("first_word", F.greatest(edge, start) - start)
             .withColumn("n_words", F.coalesce(F.least(edge + width, end) - F.greatest(edge, start), F.lit(0)))
@@ -183,12 +187,10 @@ class SourceMix:
 
     def words_taken(self, id_col: str = "doc_id") -> DataFrame:
         """Words that the mix takes of each document, repeats counted."""
-        # The planner takes the exploded slots for a tiny table; a merge join keeps them from being broadcast.
-        uses = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
         return (
             self.pieces()
             .select(F.col(f"doc.{id_col}").alias(id_col), "size", "source_no", "source_size", "target", "block", "n_words")
-            .join(uses, ["source_no", "block"], "left")
+            .join(self._uses(), ["source_no", "block"], "left")
             .groupBy(id_col)
             .agg(
                 F.sum("n_words").alias("in_pieces"),
@@ -199,15 +201,66 @@ class SourceMix:
             .withColumnRenamed("in_pieces", "size")
         )
 
+    def _uses(self) -> DataFrame:
+        """How often the mix takes each block that it takes at all."""
+        # The planner takes the exploded slots for a tiny table; a merge join keeps them from being broadcast.
+        return self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
+
+    def _stretches(self, places: DataFrame) -> DataFrame:
+        """``doc`` and ``piece`` for every row of ``places``, with its other columns.
+
+        A row names a document by ``source_no`` and ``start``, and ``n_words``
+        of its words from ``first_word``.  Each text is split once.  White
+        space stays with the word behind it.
+        """
+        by_document = places.groupBy("source_no", "start").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
+        words = F.regexp_extract_all(self._text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+$)?"), F.lit(0))
+        piece = F.array_join(F.slice("words", (F.col("at.first_word") + 1).cast("int"), F.col("at.n_words").cast("int")), "")
+        return (
+            # A document without words would have the same start as the next one.
+            self._placed()
+            .where("size > 0")
+            .select("source_no", "start", "doc")
+            .join(by_document.hint("merge"), ["source_no", "start"])
+            .select("doc", "places", words.alias("words"))
+            .select("doc", "words", F.explode("places").alias("at"))
+            .select("doc", piece.alias("piece"), "at.*")
+        )
+
     def documents(self, text_col: str = "text") -> DataFrame:
-        """The mixed text: the columns of the input, a row for each piece of a block that a slot takes.
+        """The mixed text by document: the columns of the input, a row for each stretch that the mix takes.
 
-        The pieces of one slot together have ``block_words`` words, but for the
-        last block of a source.  White space inside a piece is kept.
+        Neighbouring blocks that are both taken give one stretch, so a document
+        stays whole unless the mix leaves out a part of it.  What is taken
+        twice comes in two rows.
         """
-        words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+$)?"), F.lit(0))
-        piece = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
-        cut = self.pieces().where("n_words > 0").select("doc", "source_no", "block", piece.alias("piece"))
-        mixed = cut.join(self.slots.hint("merge"), ["source_no", "block"])
+        taken = (
+            self.pieces()
+            .where("n_words > 0")
+            .select("source_no", "start", "block", "first_word", "n_words")
+            .join(self._uses(), ["source_no", "block"])
+            .withColumn("copy", F.explode(F.expr("sequence(1L, uses)")))
+        )
+        in_order = Window.partitionBy("source_no", "start", "copy").orderBy("block")
+        stretches = (
+            taken.withColumn("stretch", F.col("block") - F.row_number().over(in_order))
+            .groupBy("source_no", "start", "copy", "stretch")
+            .agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
+        )
         columns = [F.col("piece").alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in self._docs.schema["doc"].dataType.names]
-        return mixed.select(*columns)
+        return self._stretches(stretches).select(*columns)
+
+    def blocks(self, separator: str = "\n") -> DataFrame:
+        """The mixed text by slot: ``shard``, ``slot``, ``source`` and ``text``, to be read in this order.
+
+        Each text has ``block_words`` words, but for the last block of a
+        source.  ``separator`` stands between the documents of a block.
+        """
+        pieces = self.pieces().where("n_words > 0").select("source_no", "start", "block", "first_word", "n_words")
+        parts = F.array_sort(F.collect_list(F.struct("start", "piece")))
+        texts = self._stretches(pieces).groupBy("source_no", "block").agg(F.array_join(parts["piece"], separator).alias("text"))
+        return (
+            texts.join(self.slots.hint("merge"), ["source_no", "block"])
+            .join(self.targets.select("source_no", "source"), "source_no")
+            .select("shard", "slot", "source", "text")
+        )

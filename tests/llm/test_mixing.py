@@ -61,6 +61,36 @@ def test_mixed_texts_are_pieces_of_the_documents(spark):
     assert words == {row["doc_id"]: row["taken"] for row in mix.words_taken().collect() if row["taken"]}
 
 
+def test_documents_taken_as_a_whole_stay_whole(spark):
+    texts = [f" {text}\n" for text in prose(30, 70)]
+    mixed = SourceMix(documents(spark, texts), share=2.0, block_words=16).documents().collect()
+    assert sorted(row["text"] for row in mixed) == sorted(texts * 2)
+
+
+def test_blocks_fill_every_slot_with_words_in_order(spark):
+    texts = prose(40, 70) + [None, "one", " "]
+    sources = ["a", "b", None] * 14 + ["a"]
+    docs = documents(spark, texts, sources)
+    mix = SourceMix(docs, block_words=16, shard_slots=50)
+    blocks = mix.blocks().orderBy("shard", "slot").collect()
+    assert [(row["shard"], row["slot"]) for row in blocks] == sorted((row["shard"], row["slot"]) for row in mix.slots.collect())
+    # All but the last block of each of the three sources are full.
+    assert len({(row["source"], row["text"]) for row in blocks if len(row["text"].split()) != 16}) <= 3
+    for row in blocks:
+        assert all(any(part in (text or "") for text, source in zip(texts, sources) if source == row["source"]) for part in row["text"].split("\n"))
+    assert sum(len(row["text"].split()) for row in blocks) == sum(row["taken"] for row in mix.words_taken().collect())
+
+
+def test_words_taken_equal_the_blocks_drawn(spark):
+    texts = prose(25, 33)
+    mix = SourceMix(documents(spark, texts, ["a", "b", "b", "b", "b"] * 5), block_words=8)
+    uses = Counter((row["source_no"], row["block"]) for row in mix.slots.collect())
+    taken = Counter()
+    for row in mix.pieces().select("doc.doc_id", "start", "size", "source_no").distinct().collect():
+        taken[row["doc_id"]] += sum(uses[row["source_no"], word // 8] for word in range(row["start"], row["start"] + row["size"]))
+    assert {row["doc_id"]: row["taken"] for row in mix.words_taken().collect()} == {i: taken[i] for i in range(25)}
+
+
 def test_empty_table(spark):
     mix = SourceMix(documents(spark, ["a"]).where("false"))
-    assert mix.words_taken().count() == mix.documents().count() == 0
+    assert mix.words_taken().count() == mix.documents().count() == mix.blocks().count() == 0
