@@ -15,8 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-# Mean difference between two codes drawn at random, per bucket.
-CHANCE = 1.25
 # Text bytes counted at a time, which bounds the memory that a very long text takes.
 CHUNK = 1 << 24
 LENGTH_STEP = 1.2
@@ -57,15 +55,30 @@ def digest(text: Column) -> Column:
     return of(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def _by_chance(codes: np.ndarray, other_codes: np.ndarray) -> np.ndarray:
+    """Expected difference of two digests if the codes of each were shuffled.
+
+    Short texts leave most buckets empty, so their codes differ less by chance.
+    """
+    shares = [np.stack([(digests == code).mean(axis=1) for code in range(4)], axis=1) for digests in (codes, other_codes)]
+    apart = np.abs(np.subtract.outer(np.arange(4), np.arange(4)))
+    return BUCKETS * (shares[0] @ apart * shares[1]).sum(axis=1)
+
+
 def likeness(first: Column, second: Column) -> Column:
-    """How alike two digests are: 1 if they are equal, 0 if they differ as chance has it or more."""
+    """How alike two digests are: 1 if they are equal, 0 if they differ as chance has it or more.
+
+    Null if one of them is null.
+    """
 
     @F.pandas_udf("double")
     def compare(first: pd.Series, second: pd.Series) -> pd.Series:
-        if not len(first):
-            return pd.Series([], dtype="float64")
-        (length, codes), (other_length, other_codes) = _codes(first), _codes(second)
-        apart = np.abs(codes - other_codes).sum(axis=1) + np.minimum(np.abs(length - other_length), LENGTH_WEIGHT)
-        return pd.Series(np.maximum(0.0, 1 - apart / (CHANCE * BUCKETS)))
+        result = pd.Series(np.nan, index=first.index, dtype="float64")
+        given = first.notna() & second.notna()
+        if given.any():
+            (length, codes), (other_length, other_codes) = _codes(first[given]), _codes(second[given])
+            apart = np.abs(codes - other_codes).sum(axis=1) + np.minimum(np.abs(length - other_length), LENGTH_WEIGHT)
+            result[given] = np.where(apart == 0, 1.0, np.maximum(0.0, 1 - apart / np.maximum(_by_chance(codes, other_codes), 1)))
+        return result
 
     return compare(first, second)
