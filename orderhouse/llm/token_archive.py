@@ -25,7 +25,8 @@ from orderhouse.llm.range_coder import decode, encode
 
 BLOCK_IDS = 1 << 21
 END_ID = 0
-CACHED_WORDS = 1 << 19
+# Words that a task remembers, some 200 bytes each; text of many languages has new ones for long.
+CACHED_WORDS = 1 << 20
 # Behind these a space may belong to a longer run of white space.
 UNEVEN_SPACE = re.compile(r" (\s|$)")
 
