@@ -112,8 +112,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     visitors = fingerprints.select("fp", _anchors("fp", max_bits, True).alias("anchor"))
     through_hub = (F.col("home") != F.col("hub")) & near("fp", "hub") & near("home", "hub")
     met = (visitors["anchor"] == homes["anchor"]) & (F.col("fp") != F.col("home")) & near("fp", "home") & ~through_hub
+    # The planner doesn't see that a fingerprint has dozens of anchors; a merge join keeps them from being broadcast.
     return (
-        visitors.join(homes, met)
+        visitors.join(homes.hint("merge"), met)
         .select(F.greatest("fp", "home").alias("a"), F.least("fp", "home").alias("b"))
         .distinct()
     )

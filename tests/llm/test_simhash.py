@@ -3,6 +3,7 @@ import itertools
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from orderhouse.llm.components import connected_components
 from orderhouse.llm.simhash import anchors, drop_near_duplicates, fingerprint_links, near_duplicate_groups, text_fingerprint
@@ -58,6 +59,13 @@ def test_links_connect_what_brute_force_connects(spark):
     assert {v: found.get(v, v) for v in values} == expected
 
 
+def test_anchors_are_never_broadcast(spark, capsys):
+    # To the planner, such a small table stays small when each row visits dozens of anchors.
+    fingerprint_links(spark.range(100).select(F.xxhash64("id").alias("fp"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(70)] + [(200, 100)], "a long, b long")
     found = {row["node"]: row["component"] for row in connected_components(edges).collect()}
