@@ -72,14 +72,14 @@ def lines_alike(words: np.ndarray, line_no: int) -> np.ndarray:
 
 
 def _compared(variants: DataFrame, repeated_words: int, whole_leaves: bool) -> DataFrame:
-    """Compare the lines of each ``leaf`` and ``cell``, which are held in memory together.
+    """Compare the ``open`` lines of each ``leaf`` and ``cell`` with all lines there, which are held in memory together.
 
     A line like others in enough documents comes back once, without ``other``.
     Unless the cells are whole leaves, a line that is like too few here comes
     back with each of them, itself included, to be summed up over all cells.
     """
     in_order = (
-        variants.select("leaf", "cell", "n_words", "line", "documents", "numbers")
+        variants.select("leaf", "cell", "n_words", "line", "open", "documents", "numbers")
         .repartition("leaf", "cell")
         .sortWithinPartitions("leaf", "cell", "n_words", "line")
     )
@@ -89,14 +89,16 @@ def _compared(variants: DataFrame, repeated_words: int, whole_leaves: bool) -> D
         rows = chain.from_iterable(zip(*(batch[name] for name in names)) for batch in batches)
         found = chain.from_iterable(of_cell(list(group)) for _, group in groupby(rows, lambda row: row[:3]))
         while chunk := list(islice(found, 65_536)):
-            yield pd.DataFrame(chunk, columns=["line", "other", "n_words", "documents"]).astype({"other": "Int64"})
+            # As objects at first: numbers beside a missing one would be rounded to floats.
+            found_lines = pd.DataFrame(chunk, columns=["line", "other", "n_words", "documents"], dtype=object)
+            yield found_lines.astype({"line": "int64", "other": "Int64", "n_words": "int32", "documents": "int64"})
 
     def of_cell(rows: list[tuple]) -> Iterator[tuple]:
         n_words = rows[0][2]
-        lines, documents, numbers = zip(*(row[3:] for row in rows))
+        lines, undecided, documents, numbers = zip(*(row[3:] for row in rows))
         documents, words = np.array(documents), np.stack(numbers)
-        for i, line in enumerate(lines):
-            alike = lines_alike(words, i)
+        for i in np.flatnonzero(undecided).tolist():
+            line, alike = lines[i], lines_alike(words, i)
             in_all = documents[alike].sum()
             if n_words * (in_all - 1) >= repeated_words:
                 yield line, None, n_words, in_all
@@ -106,6 +108,10 @@ def _compared(variants: DataFrame, repeated_words: int, whole_leaves: bool) -> D
     return in_order.mapInPandas(find, "line long, other long, n_words int, documents long")
 
 
+# Words that two lines must still agree in to be alike, besides the places that their leaf shares.
+TO_AGREE = f"CAST((n_words * {FIXED_PERCENT} + 99) DIV 100 AS INT) - size(shared)"
+
+
 def _divided(variants: DataFrame) -> DataFrame:
     """The lines of crowded leaves in smaller ones, such that lines alike still meet.
 
@@ -115,9 +121,8 @@ def _divided(variants: DataFrame) -> DataFrame:
     out, as are those where no line is ``open``, that is, still to be decided.
     """
     rest = "filter(sequence(0, n_words - 1), place -> NOT array_contains(shared, place))"
-    to_agree = f"CAST((n_words * {FIXED_PERCENT} + 99) DIV 100 AS INT) - size(shared)"
     pieces = stored(
-        variants.withColumn("to_agree", F.expr(to_agree))
+        variants.withColumn("to_agree", F.expr(TO_AGREE))
         .where("to_agree > 0")
         .withColumn("rest", F.expr(rest))
         .withColumn("pieces", F.expr("size(rest) - to_agree + 1"))
@@ -130,7 +135,7 @@ def _divided(variants: DataFrame) -> DataFrame:
     )
     shared_pieces = pieces.groupBy("leaf").agg(F.count("*").alias("lines"), F.bool_or("open").alias("any_open")).where("lines > 1 AND any_open")
     words = variants.select("line", "n_words", "documents", "numbers").dropDuplicates(["line"])
-    return pieces.drop("open").join(shared_pieces.select("leaf"), "leaf").join(words, "line")
+    return pieces.join(shared_pieces.select("leaf"), "leaf").join(words, "line")
 
 
 def _perhaps_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
@@ -165,11 +170,11 @@ def recurring_lines(lines: DataFrame, worded: DataFrame, repeated_words: int = R
     numbers = F.transform("words", lambda w: F.when(w == FIELD, F.lit(0).cast("long")).otherwise(F.xxhash64(w)))
     leading = F.filter(F.sequence(F.lit(0), F.lit(LEADING - 1)), lambda place: F.get("numbers", place) != 0)
     variants = stored(
-        by_line.join(mixed_leaves, "leaf").join(words, "line").withColumn("numbers", numbers).withColumn("shared", leading).drop("words"),
+        by_line.join(mixed_leaves, "leaf").join(words, "line").withColumns({"numbers": numbers, "open": F.lit(True)}).withColumn("shared", leading).drop("words"),
         "variants",
     )
     found = by_line.where(_recurs("n_words", "documents", repeated_words)).select("line")
-    sizes = stored(variants.groupBy("leaf").agg(F.count("*").alias("in_leaf")).where(F.col("in_leaf") > LEAF_LINES), "crowded")
+    sizes = stored(variants.groupBy("leaf").agg(F.count("*").alias("in_leaf")).where(F.col("in_leaf") > _cell_lines(repeated_words)), "crowded")
     small = variants.join(sizes, "leaf", "left_anti").withColumn("cell", F.lit(0))
     found = found.unionByName(_compared(small, repeated_words, whole_leaves=True).select("line"))
     if not sizes.isEmpty():
@@ -177,24 +182,35 @@ def recurring_lines(lines: DataFrame, worded: DataFrame, repeated_words: int = R
     return found.distinct()
 
 
+def _cell_lines(repeated_words: int) -> int:
+    """How many lines are compared as a whole: so many that a larger group of lines alike always recurs."""
+    return max(LEAF_LINES, repeated_words)
+
+
 def _lines_of_crowded_leaves(variants: DataFrame, repeated_words: int) -> DataFrame:
     """The lines that are like others in enough documents, in leaves too large to compare as a whole.
 
     Each leaf is first compared in cells of bounded size, which finds the lines
     of templates with very many variants.  All go on to smaller leaves, so that
-    the others meet every line like them.  Should even such a leaf be crowded,
-    only its undecided lines are divided further.
+    the others meet every line like them.  In a leaf with few undecided lines,
+    each cell gets all of these; a leaf with many is divided further.
     """
+    most = _cell_lines(repeated_words)
     compared = []
     while not variants.isEmpty():
-        sizes = stored(variants.groupBy("leaf").agg(F.count("*").alias("in_leaf")), "sizes")
-        cells = F.ceil(F.col("in_leaf") / LEAF_LINES)
-        in_cells = variants.join(sizes, "leaf").withColumn("cell", F.pmod(F.xxhash64("line"), cells))
-        compared.append(stored(_compared(in_cells, repeated_words, whole_leaves=False), "compared"))
-        done = compared[-1].where("other IS NULL").select("line").distinct().withColumn("done", F.lit(True))
-        crowded = variants.join(sizes.where(F.col("in_leaf") > LEAF_LINES), "leaf", "left_semi")
-        marked = crowded.join(done, "line", "left").withColumn("open", F.col("done").isNull())
-        variants = stored(_divided(marked if len(compared) == 1 else marked.where("open")), "variants")
+        sizes = stored(variants.groupBy("leaf").agg(F.count("*").alias("in_leaf"), F.count_if("open").alias("undecided")), "sizes")
+        cells = F.ceil(F.col("in_leaf") / most)
+        own = F.array(F.pmod(F.xxhash64("line"), cells))
+        cell = F.when(F.col("open") & (F.col("undecided") <= most), F.sequence(F.lit(0).cast("long"), cells - 1)).otherwise(own)
+        in_cells = variants.join(sizes, "leaf").withColumn("cell", F.explode(cell))
+        found = stored(_compared(in_cells, repeated_words, whole_leaves=False), "compared")
+        crowded = variants.join(sizes.where(F.col("undecided") > most), "leaf", "left_semi")
+        # Where the leaf's places are enough to agree in, all its lines are alike.
+        same = crowded.where(f"{TO_AGREE} <= 0").select("line", F.lit(None).cast("long").alias("other"), "n_words", "documents")
+        compared += [found, same]
+        done = found.where("other IS NULL").select("line").distinct().withColumn("done", F.lit(True))
+        marked = crowded.join(done, "line", "left").withColumn("open", F.col("open") & F.col("done").isNull())
+        variants = stored(_divided(marked), "variants")
     every = reduce(DataFrame.unionByName, compared)
     summed = every.where("other IS NOT NULL").distinct().groupBy("line", "n_words").agg(F.sum("documents").alias("in_all"))
     return every.where("other IS NULL").select("line").unionByName(

@@ -88,6 +88,18 @@ def test_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, leaf_lines):
     assert [row["text"] == "" for row in rows] == expected
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_undecided_lines_meet_decided_ones_in_crowded_leaves(spark, monkeypatch, seed):
+    monkeypatch.setattr(line_templates, "LEAF_LINES", 20)
+    source = random.Random(seed)
+    # Few different words, so that many lines share some of them and few share enough.
+    texts = [" ".join(["report", "about", *(source.choice(["north", "south", "east", "west"]) for _ in range(10))]) for _ in range(500)]
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    expected = recurring_by_comparison(texts)
+    assert 20 < sum(expected) < len(texts) - 20
+    assert [row["text"] == "" for row in rows] == expected
+
+
 @pytest.mark.parametrize("unrelated", [100, 2100])
 def test_unrelated_lines_of_a_leaf_do_not_hide_a_template(spark, unrelated):
     others = [f"in the {words}" for words in prose(unrelated, 8, seed=7, vocabulary=300)]
