@@ -22,7 +22,15 @@ from orderhouse.functions.clock import (
     timeslot,
 )
 from orderhouse.functions.ordering import nulls_last_key, unpack_nulls_last_key
-from orderhouse.functions.parsing import decode_text, is_nan_text, json_fields, json_types, parse_wire_record
+from orderhouse.functions.parsing import (
+    decode_text,
+    is_nan_text,
+    json_fields,
+    json_types,
+    parse_wire_record,
+    read_record,
+    whole_record,
+)
 from orderhouse.functions.products import base_sku, surrogate_key
 
 __all__ = [
@@ -41,6 +49,7 @@ __all__ = [
     "nulls_last_key",
     "parse_day_first_date",
     "parse_wire_record",
+    "read_record",
     "surrogate_key",
     "time_key",
     "time_parts",
@@ -50,4 +59,5 @@ __all__ = [
     "week_start",
     "weekday_name",
     "weekday_num",
+    "whole_record",
 ]

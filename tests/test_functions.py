@@ -18,6 +18,13 @@ from orderhouse.functions import (
     time_key,
     timeslot,
 )
+from orderhouse.operators.bronze import decode_records
+
+
+def test_filters_do_not_parse_a_record_again(spark, capsys):
+    records = spark.createDataFrame([(bytearray(b'{"order_id": "1"}'),)], "value binary")
+    decode_records(records, F.lit(None).cast("timestamp")).where("order_id IS NOT NULL").explain(extended=False)
+    assert capsys.readouterr().out.count("from_json") == 1
 
 
 def one_column(spark, values, expr, dtype="string"):
