@@ -42,7 +42,7 @@ class SummarisedLakehouse(LakehouseRefresh):
     @staticmethod
     def _product_rows(cleaned: DataFrame) -> DataFrame:
         """The smallest catalogue row of each product within each block."""
-        return s.keep_smallest(s.product_rows(cleaned, keep=(BLOCK,)), ["sku", BLOCK], CATALOG_COLUMNS[1:])
+        return s.keep_smallest(s.product_rows(s.sold_products(cleaned, keep=(BLOCK,)), keep=(BLOCK,)), ["sku", BLOCK], CATALOG_COLUMNS[1:])
 
     @staticmethod
     def _cells(cleaned: DataFrame, categories: DataFrame) -> DataFrame:
