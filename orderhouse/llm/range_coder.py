@@ -55,14 +55,20 @@ class _Model:
         self.one, self.two = (said >> TRUST_BITS for said in self.said)
         trust = [said & (TRUST - 1) for said in self.said]
         self.cell = (trust[1] * TRUST + trust[0]) * 2 + (self.one == self.two)
-        mix = np.zeros((len(self.outcomes), 4), U)
-        np.cumsum(self.outcomes, axis=1, out=mix[:, 1:], dtype=U)
-        self.mix = mix[self.cell]
+        self.mix = np.zeros((len(self.outcomes), 4), U)
+        np.cumsum(self.outcomes, axis=1, out=self.mix[:, 1:], dtype=U)
+        self.whole = self.mix[:, 3][self.cell]
         if self.steps % REFRESH == 0:
             self.below = np.zeros(len(self.counts) + 1, U)
             np.cumsum(self.counts, out=self.below[1:], dtype=U)
         self.steps += 1
 
+    def part(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each strip's outcome begins in the mix, and its size."""
+        place = self.cell * 4 + outcome
+        start = self.mix.reshape(-1)[place]
+        return start, self.mix.reshape(-1)[place + 1] - start
+
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         self.outcomes += np.bincount(self.cell * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
         for slot, seen, said, guess in zip(self.slots, self.seen, self.said, (self.one, self.two)):
@@ -84,8 +90,11 @@ class _Range:
         self.low = np.zeros(strips, U)
         self.width = np.full(strips, np.iinfo(U).max)
 
-    def narrow(self, strips: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray):
-        """Keep ``size`` units from ``start`` on; yield the strips whose first word is settled."""
+    def narrow(self, strips: slice | np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray):
+        """Keep ``size`` units from ``start`` on; yield the strips whose first word is settled.
+
+        ``strips`` are numbers or a slice from the first strip on, which is faster.
+        """
         self.low[strips] += unit * start
         self.width[strips] = unit * size
         while True:
@@ -94,7 +103,8 @@ class _Range:
             settled = np.flatnonzero(~crossing | (width < TOP))
             if not len(settled):
                 break
-            strips, low, width, crossing = strips[settled], low[settled], width[settled], crossing[settled]
+            strips = settled if isinstance(strips, slice) else strips[settled]
+            low, width, crossing = low[settled], width[settled], crossing[settled]
             # An interval that is narrow and crosses a word's end is cut there.
             width = np.where(crossing, (U(0) - low) & (TOP - U(1)), width)
             yield strips, low >> WORD
@@ -122,21 +132,19 @@ def encode(ids: np.ndarray) -> bytes:
     padded = np.zeros(strips * length, np.int64)
     padded[: len(ids)] = ids
     columns = np.ascontiguousarray(padded.reshape(strips, length).T)
-    everyone = np.arange(strips)
     last = len(ids) - (strips - 1) * length
     for step in range(length):
-        lanes = everyone[: strips if step < last else strips - 1]
-        now = columns[step, : len(lanes)]
-        model.predict(len(lanes))
+        active = strips if step < last else strips - 1
+        now = columns[step, :active]
+        model.predict(active)
         outcome = np.where(now == model.two, 0, np.where(now == model.one, 1, 2))
-        edges = model.mix
-        start = edges[lanes, outcome]
-        put(lanes, start, edges[lanes, outcome + 1] - start, edges[:, 3])
+        start, size = model.part(outcome)
+        put(slice(active), start, size, model.whole)
         rest = np.flatnonzero(outcome == 2)
         start = model.below[now[rest]]
         put(rest, start, model.below[now[rest] + 1] - start, model.below[-1])
         model.learn(now, outcome)
-    owners += [everyone, everyone]
+    owners += [np.arange(strips)] * 2
     words += [(interval.low >> WORD).astype("<u4"), (interval.low & (TOP - U(1))).astype("<u4")]
     owner = np.concatenate(owners)
     stream = np.concatenate(words)[np.argsort(owner, kind="stable")]
@@ -167,27 +175,24 @@ def decode(block: bytes) -> np.ndarray:
         return symbol
 
     def find_outcome(value):
-        outcome = (value >= edges[:, 1]).astype(np.int64) + (value >= edges[:, 2])
-        start = edges[lanes, outcome]
-        return outcome, start, edges[lanes, outcome + 1] - start
+        outcome = (value >= model.mix[:, 1][model.cell]).astype(np.int64) + (value >= model.mix[:, 2][model.cell])
+        return outcome, *model.part(outcome)
 
     def find_id(value):
         found = np.searchsorted(model.below, value, "right") - 1
         return found, model.below[found], model.below[found + 1] - model.below[found]
 
     columns = np.zeros((length, strips), np.int64)
-    everyone = np.arange(strips)
     last = count - (strips - 1) * length
     for step in range(length):
-        lanes = everyone[: strips if step < last else strips - 1]
-        model.predict(len(lanes))
-        edges = model.mix
-        outcome = take(lanes, edges[:, 3], find_outcome)
+        active = strips if step < last else strips - 1
+        model.predict(active)
+        outcome = take(slice(active), model.whole, find_outcome)
         now = np.where(outcome == 0, model.two, model.one)
         rest = np.flatnonzero(outcome == 2)
         now[rest] = take(rest, model.below[-1], find_id)
         model.learn(now, outcome)
-        columns[step, : len(lanes)] = now
+        columns[step, :active] = now
     ids = columns.T.reshape(-1)[:count].astype(np.uint32)
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("a block of token ids is damaged")

@@ -1,12 +1,14 @@
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from orderhouse.llm import token_archive
 from orderhouse.llm.range_coder import decode, encode
-from orderhouse.llm.token_archive import read_tokens, tokenizer_text, write_tokens
+from orderhouse.llm.token_archive import WordTokenizer, read_tokens, tokenizer_text, write_tokens
 from tests.llm.rows import DOCUMENTS, documents, prose
 
 ODD_TEXTS = ["", None, " ", "  two  spaces ", "a\n b\t c", "it 's he's", "é 漢字  x　 y", "<|endoftext|> !", "z" * 40_000]
@@ -26,6 +28,26 @@ def test_repetition_is_compressed_and_damage_is_found():
         decode(block[:-50] + bytes(50))
 
 
+def test_texts_tokenized_together_equal_texts_tokenized_alone():
+    rng, plain = random.Random(3), Tokenizer.from_str(tokenizer_text())
+    parts = [*"aabceéàŁ.,'0_-<|>\t\n\x00\x1c\x85\xa0ªµ×я漢\u0301🙂", *[" "] * 8, "'s", "'ll", "  ", "<|endoftext|>"]
+    texts = ["", " ", *("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(5_000))]
+    found = WordTokenizer(tokenizer_text()).encode(pa.array(texts))
+    stops = np.cumsum(found.sizes)
+    for text, first, stop in zip(texts, stops - found.sizes, stops, strict=True):
+        assert found.ids[first:stop].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_each_distinct_word_is_tokenized_once(monkeypatch):
+    tokenizer, seen = WordTokenizer(tokenizer_text()), []
+    letters, others = tokenizer._encode_letters, tokenizer._encode
+    monkeypatch.setattr(tokenizer, "_encode_letters", lambda words: seen.extend(words) or letters(words))
+    monkeypatch.setattr(tokenizer, "_encode", lambda texts: seen.extend(texts) or others(texts))
+    tokenizer.encode(pa.array(["so one, two one. two", "so two, one"]))
+    # The word that begins a text has no space before it, so it counts anew.
+    assert sorted(seen) == ["", ",", ".", "one", "so", "so", "two"]
+
+
 def test_archive_equals_plain_tokenization(spark, scratch, monkeypatch):
     texts = ODD_TEXTS + prose(60, 50)
     docs = documents(spark, texts)
