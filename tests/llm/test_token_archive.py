@@ -48,6 +48,19 @@ def test_each_distinct_word_is_tokenized_once(monkeypatch):
     assert sorted(seen) == ["", ",", ".", "one", "so", "so", "two"]
 
 
+def test_texts_are_tokenized_in_chunks_of_bounded_size(monkeypatch):
+    tokenizer, sizes = WordTokenizer(tokenizer_text()), []
+    whole = tokenizer.encode
+    monkeypatch.setattr(tokenizer, "encode", lambda texts: sizes.append([len(x.as_py()) for x in texts]) or whole(texts))
+    monkeypatch.setattr(token_archive, "CHUNK_BYTES", 100)
+    texts = ["one two " * 5] * 5 + ["long " * 50, "", "end"]
+    batch = pa.record_batch({"id": list(range(8)), "text": texts})
+    found = {name: ids.tolist() for name, ids in token_archive._tokenized(iter([batch]), tokenizer)}
+    plain = Tokenizer.from_str(tokenizer_text())
+    assert found == {i: plain.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
+    assert sizes == [[40, 40], [40, 40], [40], [250], [0, 3]]
+
+
 def test_archive_equals_plain_tokenization(spark, scratch, monkeypatch):
     texts = ODD_TEXTS + prose(60, 50)
     docs = documents(spark, texts)
