@@ -19,12 +19,14 @@ import zlib
 import numpy as np
 
 U = np.uint64
+ID = np.uint32
 WORD = U(32)
 TOP = U(1 << 32)
 MAX_TOTAL = 1 << 24
 # An id counts this much more than one that has not occurred yet.
 STEP = 16
-MAX_STRIPS = 8192
+STRIP_BITS = U(13)
+MAX_STRIPS = 1 << int(STRIP_BITS)
 STRIP_IDS = 256
 CONTEXTS = 1 << 18
 TRUST_BITS = 3
@@ -41,20 +43,21 @@ class _Model:
     def __init__(self, alphabet: int, strips: int):
         self.counts = np.ones(alphabet, np.int64)
         self.total = alphabet
-        self.recent = np.zeros((2, strips), np.int64)
+        self.recent = np.zeros((2, strips), ID)
         # For each context the id that came last, times TRUST, plus how reliable it was.
-        self.seen = [np.zeros(CONTEXTS, np.int32) for _ in range(2)]
+        self.seen = [np.zeros(CONTEXTS, ID) for _ in range(2)]
         self.outcomes = np.ones((2 * TRUST * TRUST, 3), np.int64)
         self.steps = 0
 
     def predict(self, active: int) -> None:
         """Look up the predictions for the first ``active`` strips."""
         last, before = self.recent[:, :active]
-        self.slots = last & (CONTEXTS - 1), (last * 0x9E3779B1 + before * 0x85EBCA6B >> 8) & (CONTEXTS - 1)
+        mixed = last * ID(0x9E3779B1) + before * ID(0x85EBCA6B) >> ID(8)
+        self.slots = [(slot & ID(CONTEXTS - 1)).astype(np.int64) for slot in (last, mixed)]
         self.said = [seen[slot] for seen, slot in zip(self.seen, self.slots)]
         self.one, self.two = (said >> TRUST_BITS for said in self.said)
         trust = [said & (TRUST - 1) for said in self.said]
-        self.cell = (trust[1] * TRUST + trust[0]) * 2 + (self.one == self.two)
+        self.cell = ((trust[1] * TRUST + trust[0]) * 2 + (self.one == self.two)).astype(np.int64)
         self.mix = np.zeros((len(self.outcomes), 4), U)
         np.cumsum(self.outcomes, axis=1, out=self.mix[:, 1:], dtype=U)
         self.whole = self.mix[:, 3][self.cell]
@@ -95,10 +98,9 @@ class _Range:
 
         ``strips`` are numbers or a slice from the first strip on, which is faster.
         """
-        self.low[strips] += unit * start
-        self.width[strips] = unit * size
+        low, width = self.low[strips] + unit * start, unit * size
+        self.low[strips], self.width[strips] = low, width
         while True:
-            low, width = self.low[strips], self.width[strips]
             crossing = (low ^ (low + width)) >= TOP
             settled = np.flatnonzero(~crossing | (width < TOP))
             if not len(settled):
@@ -108,7 +110,8 @@ class _Range:
             # An interval that is narrow and crosses a word's end is cut there.
             width = np.where(crossing, (U(0) - low) & (TOP - U(1)), width)
             yield strips, low >> WORD
-            self.low[strips], self.width[strips] = low << WORD, width << WORD
+            low, width = low << WORD, width << WORD
+            self.low[strips], self.width[strips] = low, width
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -129,7 +132,7 @@ def encode(ids: np.ndarray) -> bytes:
             owners.append(settled)
             words.append(word.astype("<u4"))
 
-    padded = np.zeros(strips * length, np.int64)
+    padded = np.zeros(strips * length, ID)
     padded[: len(ids)] = ids
     columns = np.ascontiguousarray(padded.reshape(strips, length).T)
     last = len(ids) - (strips - 1) * length
@@ -168,21 +171,28 @@ def decode(block: bytes) -> np.ndarray:
 
     def take(lanes, total, find):
         unit = interval.width[lanes] // total
-        symbol, start, size = find(np.minimum((code[lanes] - interval.low[lanes]) // unit, total - U(1)))
+        symbol, start, size = find(code[lanes] - interval.low[lanes], unit)
         for settled, _ in interval.narrow(lanes, unit, start, size):
             code[settled] = code[settled] << WORD | stream[np.minimum(place[settled], len(stream) - 1)]
             place[settled] += 1
         return symbol
 
-    def find_outcome(value):
-        outcome = (value >= model.mix[:, 1][model.cell]).astype(np.int64) + (value >= model.mix[:, 2][model.cell])
+    def find_outcome(offset, unit):
+        first, second = (model.mix[:, i][model.cell] * unit for i in (1, 2))
+        outcome = (offset >= first).astype(np.int64) + (offset >= second)
         return outcome, *model.part(outcome)
 
-    def find_id(value):
-        found = np.searchsorted(model.below, value, "right") - 1
-        return found, model.below[found], model.below[found + 1] - model.below[found]
-
-    columns = np.zeros((length, strips), np.int64)
+    def find_id(offset, unit):
+        # Sorted values are found faster, so each carries its place through the sorting.
+        value = np.minimum(offset // unit, model.below[-1] - U(1))
+        ordered = np.sort(value << STRIP_BITS | numbers[: len(value)])
+        found = np.empty(len(value), np.int64)
+        found[(ordered & numbers[-1]).astype(np.int64)] = np.searchsorted(model.below, ordered >> STRIP_BITS, "right") - 1
+        start = model.below[found]
+        return found, start, model.below[found + 1] - start
+
+    numbers = np.arange(1 << int(STRIP_BITS), dtype=U)
+    columns = np.zeros((length, strips), ID)
     last = count - (strips - 1) * length
     for step in range(length):
         active = strips if step < last else strips - 1
@@ -193,7 +203,7 @@ def decode(block: bytes) -> np.ndarray:
         now[rest] = take(rest, model.below[-1], find_id)
         model.learn(now, outcome)
         columns[step, :active] = now
-    ids = columns.T.reshape(-1)[:count].astype(np.uint32)
+    ids = columns.T.reshape(-1)[:count]
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("a block of token ids is damaged")
     return ids

@@ -31,6 +31,8 @@ END_ID = 0
 CHUNK_BYTES = 1 << 23
 # Words joined for one call of the tokenizer, and calls made at once.
 JOINED_WORDS, CALLS = 100, 128
+# Memory for words that a task has tokenized, with their ids; the next texts have most of them again.
+KNOWN_BYTES = 1 << 24
 # Pieces copied at a time, few enough for the processor's cache.
 COPIED_PIECES = 1 << 14
 # Letters that every version of Unicode knows, and what is behind them up to the end if it begins with another ASCII character.
@@ -52,12 +54,21 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)}
 
 
+def _strings(texts: pa.StringArray) -> list[str]:
+    """The same as ``to_pylist``, without its object for every text in between."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class _Pieces:
     """Token ids of many pieces of text, one behind the other."""
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray):
         self.ids, self.sizes = ids, sizes
 
+    @property
+    def nbytes(self) -> int:
+        return self.ids.nbytes + self.sizes.nbytes
+
     def __add__(self, other: "_Pieces") -> "_Pieces":
         return _Pieces(np.concatenate([self.ids, other.ids]), np.concatenate([self.sizes, other.sizes]))
 
@@ -85,6 +96,7 @@ class WordTokenizer:
     to what is behind them.  So a text can be cut in front of each space that a
     word follows, and a word behind its letters.  Words of letters alone need
     not be searched for places to cut; they go to the BPE model many at a time.
+    Words of earlier texts stay known, as far as ``KNOWN_BYTES`` allows.
     """
 
     def __init__(self, definition: str):
@@ -97,6 +109,14 @@ class WordTokenizer:
         names = self._model.get_vocab()
         self._after_space = np.zeros(max(names.values(), default=0) + 1, bool)
         self._after_space[[number for name, number in names.items() if name.startswith(self._letters[32])]] = True
+        self._keep(pa.array([], pa.string()), _Pieces(np.zeros(0, np.uint32), np.zeros(0, np.int64)))
+
+    def _keep(self, words: pa.StringArray, pieces: _Pieces) -> bool:
+        """Know these words from now on, unless they take too much memory."""
+        fits = words.nbytes + pieces.nbytes <= KNOWN_BYTES
+        if fits:
+            self._known, self._known_pieces = words, pieces
+        return fits
 
     def _encode(self, texts: list[str]) -> _Pieces:
         found = [np.zeros(0, np.uint32)]
@@ -120,12 +140,24 @@ class WordTokenizer:
         return _Pieces(ids, np.diff(starts, append=len(ids)))
 
     def _encode_words(self, words: pa.StringArray) -> _Pieces:
-        """Distinct words, each behind a space."""
+        """Distinct words, each behind a space; only those not known yet are tokenized."""
+        found = pc.index_in(words, value_set=self._known)
+        is_new = np.asarray(found.is_null())
+        new = words.filter(pa.array(is_new))
+        pieces = self._known_pieces + self._encode_new_words(new)
+        place = np.asarray(found.fill_null(0)).astype(np.int64)
+        place[is_new] = len(self._known) + np.arange(len(new))
+        wanted = pieces.take(place)
+        # Without room for all, the latest words replace the earlier ones.
+        self._keep(pa.concat_arrays([self._known, new]), pieces) or self._keep(words, wanted)
+        return wanted
+
+    def _encode_new_words(self, words: pa.StringArray) -> _Pieces:
         cut = pc.extract_regex(words, WORD_AND_REST)
         whole = np.asarray(cut.is_null()) if self._cuts_words else np.ones(len(words), bool)
         letters, rests = (cut.filter(pa.array(~whole)).field(name).dictionary_encode() for name in ("word", "rest"))
-        pieces = self._encode_letters(letters.dictionary.to_pylist()) + self._encode(rests.dictionary.to_pylist())
-        others = self._encode([" " + word for word in words.filter(pa.array(whole)).to_pylist()])
+        pieces = self._encode_letters(_strings(letters.dictionary)) + self._encode(_strings(rests.dictionary))
+        others = self._encode([" " + word for word in _strings(words.filter(pa.array(whole)))])
         numbers = np.stack([np.asarray(letters.indices), len(letters.dictionary) + np.asarray(rests.indices)], axis=1)
         cut_words = pieces.take(numbers.reshape(-1)).merged(np.arange(0, numbers.size, 2))
         place = np.empty(len(words), np.int64)
@@ -137,7 +169,8 @@ class WordTokenizer:
         split = pc.split_pattern(texts, " ")
         firsts = np.asarray(split.offsets)[:-1] - split.offsets[0].as_py()
         words = split.flatten().dictionary_encode()
-        codes = np.asarray(words.indices).astype(np.int64)
+        del split  # a second copy of the texts
+        codes = np.asarray(words.indices)
         # A space with white space or nothing behind it belongs to what stands before it.
         opens = ~np.asarray(pc.match_substring_regex(words.dictionary, WHITE_SPACE_FIRST))[codes]
         opens[firsts] = True

@@ -48,6 +48,24 @@ def test_each_distinct_word_is_tokenized_once(monkeypatch):
     assert sorted(seen) == ["", ",", ".", "one", "so", "so", "two"]
 
 
+def test_words_of_earlier_texts_are_not_tokenized_again(monkeypatch):
+    tokenizer, seen = WordTokenizer(tokenizer_text()), []
+    letters = tokenizer._encode_letters
+    monkeypatch.setattr(tokenizer, "_encode_letters", lambda words: seen.extend(words) or letters(words))
+    for text in ["a red house", "a red old house", "a house"]:
+        tokenizer.encode(pa.array([text]))
+    assert sorted(seen) == ["a", "house", "old", "red"]
+
+
+@pytest.mark.parametrize("room", [0, 400, 2_000, 1 << 20])
+def test_known_words_take_bounded_memory_and_change_no_ids(monkeypatch, room):
+    monkeypatch.setattr(token_archive, "KNOWN_BYTES", room)
+    tokenizer, plain = WordTokenizer(tokenizer_text()), Tokenizer.from_str(tokenizer_text())
+    for text in [*prose(12, 40), *(text or "" for text in ODD_TEXTS), *prose(12, 40)]:
+        assert tokenizer.encode(pa.array([text])).ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert tokenizer._known.nbytes + tokenizer._known_pieces.nbytes <= room
+
+
 def test_texts_are_tokenized_in_chunks_of_bounded_size(monkeypatch):
     tokenizer, sizes = WordTokenizer(tokenizer_text()), []
     whole = tokenizer.encode
